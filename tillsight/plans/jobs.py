@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import customers, facts
+from tillsight.operators import customers, facts, groups
 from tillsight.sources.tables import load_model
 
 
@@ -79,3 +79,63 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per primary store and label combination."""
     return customers.store_customer_segments(load_model(spark, data_dir))
+
+
+def group_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and group: purchases relative to receipts in the span."""
+    return groups.group_affinity(load_model(spark, data_dir))
+
+
+def group_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and group: days since last purchase over the interval."""
+    return groups.group_churn(load_model(spark, data_dir))
+
+
+def group_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and group: relative deviation of purchase gaps."""
+    return groups.group_stability(load_model(spark, data_dir))
+
+
+def group_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and group: the margin measure for reward budgets."""
+    return groups.group_margin(load_model(spark, data_dir))
+
+
+def group_discount_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and group: share of purchases on discount."""
+    return groups.group_discount_share(load_model(spark, data_dir))
+
+
+def group_average_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and group: paid-to-list ratio of discounted baskets."""
+    return groups.group_average_discount(load_model(spark, data_dir))
+
+
+def group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups table."""
+    return groups.group_profiles(load_model(spark, data_dir))
+
+
+def margin_by_period(spark: SparkSession, data_dir: str, days: int = 100) -> DataFrame:
+    """All-time margin of pairs bought in the last ``days`` days."""
+    return groups.margin_by_period(load_model(spark, data_dir), days)
+
+
+def margin_by_count(spark: SparkSession, data_dir: str, n: int = 4, days: int = 100) -> DataFrame:
+    """All-time margin of pairs touched by the customer's last ``n`` receipts."""
+    return groups.margin_by_count(load_model(spark, data_dir), n, days)
+
+
+def margin_by_period_windowed(spark: SparkSession, data_dir: str, days: int = 100) -> DataFrame:
+    """True margin earned in the last ``days`` days."""
+    return groups.margin_by_period_windowed(load_model(spark, data_dir), days)
+
+
+def margin_by_count_windowed(spark: SparkSession, data_dir: str, n: int = 4, days: int = 100) -> DataFrame:
+    """True margin earned in the customer's last ``n`` recent receipts."""
+    return groups.margin_by_count_windowed(load_model(spark, data_dir), n, days)
+
+
+def group_profiles_by_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group measures counting purchases as receipts, scoped discounts."""
+    return groups.group_profiles_by_receipt(load_model(spark, data_dir))
