@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.exprs import days_between, label_by_rank, safe_div
+from tillsight.functions.exprs import days_between, label_by_rank, micros_between, safe_div
 from tillsight.operators.facts import card_receipts
 from tillsight.operators.ranking import approx_percent_rank, exact_percent_rank
 from tillsight.sources.tables import Model
@@ -48,16 +48,18 @@ def customer_features_full(m: Model) -> DataFrame:
             inactive.alias("customer_inactive_period"),
             safe_div(inactive, freq).alias("customer_churn_rate"),
             "_avg_check_exact",
+            F.col("_distinct_times"),
+            micros_between("_first", "_last").alias("_span_micros"),
         )
 
-    return m.memo("customer_features_full", build)
+    return m.memo("customer_features_full", build, persist=True)
 
 
 def customer_features(m: Model) -> DataFrame:
     """Per customer: average check, visit interval in days (smaller means more
     often), days inactive before the analysis time and churn rate (inactive /
     interval; NULL for a customer with one distinct receipt time)."""
-    return customer_features_full(m).drop("_avg_check_exact")
+    return customer_features_full(m).drop("_avg_check_exact", "_distinct_times", "_span_micros")
 
 
 def check_segments(m: Model, approximate: bool = False) -> DataFrame:
@@ -212,7 +214,7 @@ def customer_profiles(m: Model) -> DataFrame:
         )
         return joined.withColumn("customer_segment", _segment_number()).select(PROFILE_COLUMNS)
 
-    return m.memo("customer_profiles", build)
+    return m.memo("customer_profiles", build, persist=True)
 
 
 def segment_summary(m: Model) -> DataFrame:

@@ -281,7 +281,7 @@ def group_profiles_full(m: Model) -> DataFrame:
             "paid_total",
         )
 
-    return m.memo("group_profiles_full", build)
+    return m.memo("group_profiles_full", build, persist=True)
 
 
 def group_profiles(m: Model) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import customers, facts, groups
+from tillsight.operators import customers, facts, groups, offers
 from tillsight.sources.tables import load_model
 
 
@@ -139,3 +139,119 @@ def margin_by_count_windowed(spark: SparkSession, data_dir: str, n: int = 4, day
 def group_profiles_by_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group measures counting purchases as receipts, scoped discounts."""
     return groups.group_profiles_by_receipt(load_model(spark, data_dir))
+
+
+def reward_candidates(spark: SparkSession, data_dir: str, max_churn=3, max_discount_share=70,
+                      margin_share=30, banned=()) -> DataFrame:
+    """Pairs that may carry a reward, with budget and depth."""
+    return offers.reward_candidates(load_model(spark, data_dir), max_churn, max_discount_share, margin_share, banned)
+
+
+def select_reward(spark: SparkSession, data_dir: str, max_churn=3, max_discount_share=70,
+                  margin_share=30) -> DataFrame:
+    """Per customer: the reward group and its discount depth."""
+    return offers.select_reward(load_model(spark, data_dir), max_churn, max_discount_share, margin_share)
+
+
+def select_reward_percent_units(spark: SparkSession, data_dir: str, max_churn=3, max_discount_share=70,
+                                margin_share=30) -> DataFrame:
+    """Reward selection with both limits read as percents."""
+    return offers.select_reward(load_model(spark, data_dir), max_churn, max_discount_share, margin_share,
+                                units="percent")
+
+
+def reward_group_coverage(spark: SparkSession, data_dir: str, max_churn=3, max_discount_share=70,
+                          margin_share=30) -> DataFrame:
+    """Per reward group: customers and depth spread of a campaign."""
+    return offers.reward_group_coverage(load_model(spark, data_dir), max_churn, max_discount_share, margin_share)
+
+
+def target_check_by_period(spark: SparkSession, data_dir: str, first="2021-02-05", last="2022-04-21",
+                           factor=1.5) -> DataFrame:
+    """Per customer: period average check x factor, reference clamping."""
+    return offers.target_check_by_period(load_model(spark, data_dir), first, last, factor)
+
+
+def target_check_by_period_whole_days(spark: SparkSession, data_dir: str, first="2021-02-05",
+                                      last="2022-04-21", factor=1.5) -> DataFrame:
+    """Per customer: period average check x factor, both clamps, whole days."""
+    return offers.target_check_by_period(load_model(spark, data_dir), first, last, factor, whole_days=True)
+
+
+def target_check_by_count(spark: SparkSession, data_dir: str, n=100, factor=1.15) -> DataFrame:
+    """Per customer: average check of the chain's last n receipts x factor."""
+    return offers.target_check_by_count(load_model(spark, data_dir), n, factor)
+
+
+def target_check_by_count_per_customer(spark: SparkSession, data_dir: str, n=100, factor=1.15) -> DataFrame:
+    """Per customer: average check of their own last n receipts x factor."""
+    return offers.target_check_by_count(load_model(spark, data_dir), n, factor, per_customer=True)
+
+
+def average_check_offers_by_period(spark: SparkSession, data_dir: str, first="2021-02-05",
+                                   last="2022-04-21", factor=1.5, max_churn=4, max_discount_share=61,
+                                   margin_share=25) -> DataFrame:
+    """Average-check offers with the target taken over a date period."""
+    return offers.average_check_offers(load_model(spark, data_dir), 1, first, last, 100, factor,
+                                       max_churn, max_discount_share, margin_share)
+
+
+def average_check_offers_by_count(spark: SparkSession, data_dir: str, n=100, factor=1.15, max_churn=3,
+                                  max_discount_share=70, margin_share=30) -> DataFrame:
+    """Average-check offers with the target taken over the latest receipts."""
+    return offers.average_check_offers(load_model(spark, data_dir), 2, None, None, n, factor,
+                                       max_churn, max_discount_share, margin_share)
+
+
+def visit_targets(spark: SparkSession, data_dir: str, start="2022-09-01", end="2022-09-30", added=3) -> DataFrame:
+    """Per customer: the number of visits to ask for in a period."""
+    return offers.visit_targets(load_model(spark, data_dir), start, end, added)
+
+
+def visit_offers(spark: SparkSession, data_dir: str, start="2022-09-01", end="2022-09-30", added=3,
+                 max_churn=1500, max_discount_share=99, margin_share=15) -> DataFrame:
+    """Visit-frequency offers for every customer."""
+    return offers.visit_offers(load_model(spark, data_dir), start, end, added, max_churn, max_discount_share,
+                               margin_share)
+
+
+def cross_sell_groups(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500, max_stability=1) -> DataFrame:
+    """The global cross-sell group list paired with every customer."""
+    return offers.cross_sell_groups(load_model(spark, data_dir), n_groups, max_churn, max_stability)
+
+
+def cross_sell_groups_per_customer(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500,
+                                   max_stability=1) -> DataFrame:
+    """Each customer's own top cross-sell groups."""
+    return offers.cross_sell_groups_per_customer(load_model(spark, data_dir), n_groups, max_churn, max_stability)
+
+
+def best_margin_sku(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500, max_stability=1) -> DataFrame:
+    """Per cross-sell pair: the top-margin SKU, chosen as the reference does."""
+    return offers.best_margin_sku(load_model(spark, data_dir), n_groups, max_churn, max_stability)
+
+
+def best_margin_sku_same_store(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500,
+                               max_stability=1) -> DataFrame:
+    """Per customer's own group: the top-margin SKU at the primary store."""
+    return offers.best_margin_sku_same_store(load_model(spark, data_dir), n_groups, max_churn, max_stability)
+
+
+def sku_share_filter(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500, max_stability=1,
+                     max_sku_share=150) -> DataFrame:
+    """Cross-sell SKUs the customer bought, filtered by their line share."""
+    return offers.sku_share_filter(load_model(spark, data_dir), n_groups, max_churn, max_stability, max_sku_share)
+
+
+def cross_sell_offers(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500, max_stability=1,
+                      max_sku_share=150, margin_share=150) -> DataFrame:
+    """Cross-sell offers as the reference computes them."""
+    return offers.cross_sell_offers(load_model(spark, data_dir), n_groups, max_churn, max_stability,
+                                    max_sku_share, margin_share)
+
+
+def cross_sell_offers_intent(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500, max_stability=1,
+                             max_sku_share=150, margin_share=150) -> DataFrame:
+    """Cross-sell offers with per-customer groups and percent units."""
+    return offers.cross_sell_offers_intent(load_model(spark, data_dir), n_groups, max_churn, max_stability,
+                                           max_sku_share, margin_share)

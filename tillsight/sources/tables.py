@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -108,7 +109,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table ``<data_dir>/<name>.parquet`` with its declared schema."""
     schema = FEED_LINES_SCHEMA if name == "feed_lines" else SCHEMAS[name]
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), schema)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 @dataclass(frozen=True)
@@ -145,13 +146,28 @@ class Model:
         """A copy with some tables replaced (derived caches are not carried over)."""
         return replace(self, _cache={}, **tables)
 
-    def memo(self, key, build):
-        """Reuse one DataFrame object per derived table within this bundle, so
-        that a query plan that needs the same intermediate twice shares it."""
+    def memo(self, key, build, persist: bool = False):
+        """Reuse one DataFrame object per derived table within this bundle.
+
+        With ``persist=True`` the table is kept (memory, spilling to disk) on
+        first use, so the many branches of one plan that read it scan it once
+        instead of recomputing its joins; lost blocks are recomputed from
+        lineage.  Spark cannot share such branches by itself, since each
+        prunes different columns.
+        """
         if key not in self._cache:
-            self._cache[key] = build()
+            df = build()
+            if persist:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._cache[key] = df
         return self._cache[key]
 
+    def release(self) -> None:
+        """Drop the kept intermediates of this bundle."""
+        for df in self._cache.values():
+            df.unpersist()
+        self._cache.clear()
+
 
 def load_model(spark: SparkSession, data_dir: str) -> Model:
     """Read the eight tables stored as Parquet under ``data_dir``."""
