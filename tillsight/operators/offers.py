@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exprs import round_half_away_ratio, safe_div
-from tillsight.operators.customers import customer_features_full, customer_profiles
-from tillsight.operators.facts import card_receipts, purchase_history
-from tillsight.operators.groups import group_profiles_full, last_receipts
+from tillsight.operators.customers import CUSTOMER_PROFILES_SQL, customer_features_full, customer_profiles
+from tillsight.operators.facts import PRICED_LINES_SQL, PURCHASE_HISTORY_SQL, card_receipts, purchase_history
+from tillsight.operators.groups import GROUP_PROFILES_SQL, group_profiles_full, last_receipts
 from tillsight.sources.tables import Model
 
 PAIR = ["customer_id", "group_id"]
@@ -424,3 +424,230 @@ def cross_sell_offers_intent(m: Model, n_groups=3, max_churn=1500, max_stability
     return offers.join(m.products.select("sku_id", "sku_name"), "sku_id").select(
         "customer_id", "sku_id", "sku_name", "offer_discount_depth"
     )
+
+
+# DuckDB statements stating what the offer queries return, with the example
+# parameters.  Tests compare the Spark results with them.
+
+# Exact 5% step count of one line's discount rate: the smallest k with
+# k x list amount >= 20 x discount.
+_LINE_STEP_SQL = """
+CASE WHEN (ceil(20 * sku_discount::DOUBLE / sku_summ::DOUBLE)::BIGINT - 1)::DECIMAL(12,0) * sku_summ
+          >= 20 * sku_discount THEN ceil(20 * sku_discount::DOUBLE / sku_summ::DOUBLE)::BIGINT - 1
+     WHEN ceil(20 * sku_discount::DOUBLE / sku_summ::DOUBLE)::DECIMAL(12,0) * sku_summ < 20 * sku_discount
+          THEN ceil(20 * sku_discount::DOUBLE / sku_summ::DOUBLE)::BIGINT + 1
+     ELSE ceil(20 * sku_discount::DOUBLE / sku_summ::DOUBLE)::BIGINT END
+"""
+
+_PAIR_EXTRAS_SQL = f"""
+pl AS ({PRICED_LINES_SQL}),
+ph AS ({PURCHASE_HISTORY_SQL}),
+gp AS ({GROUP_PROFILES_SQL}),
+st AS (SELECT customer_id, group_id,
+              CASE WHEN max(sku_discount) = 0 THEN 0
+                   ELSE min(CASE WHEN sku_discount <> 0 AND sku_summ <> 0 THEN {_LINE_STEP_SQL} END) END AS step
+       FROM pl WHERE group_id IN (SELECT group_id FROM product_groups) GROUP BY ALL),
+hr AS (SELECT customer_id, group_id, count(*) AS n, sum(group_summ_paid) AS paid FROM ph GROUP BY ALL),
+gpx AS (SELECT * FROM gp JOIN st USING (customer_id, group_id) JOIN hr USING (customer_id, group_id)),
+prof AS ({CUSTOMER_PROFILES_SQL})
+"""
+
+
+def reward_candidates_sql(max_churn=3, max_discount_share=70, margin_share=30, units="reference") -> str:
+    if units == "percent":
+        share = f"100 * group_discount_share < {max_discount_share}"
+        budget = f"group_margin * {margin_share} / nullif(paid::DOUBLE, 0)"
+    else:
+        share = f"group_discount_share < {max_discount_share}"
+        budget = f"group_margin * {margin_share} / n / 100"
+    return f"""
+WITH {_PAIR_EXTRAS_SQL}
+SELECT customer_id, group_id, group_affinity_index, {budget} AS budget, step * 5.0 AS offer_discount_depth
+FROM gpx WHERE group_churn_rate <= {max_churn} AND {share} AND group_min_discount IS NOT NULL
+"""
+
+
+def select_reward_sql(max_churn=3, max_discount_share=70, margin_share=30, units="reference") -> str:
+    return f"""
+WITH rc AS ({reward_candidates_sql(max_churn, max_discount_share, margin_share, units)}),
+prof AS ({CUSTOMER_PROFILES_SQL}),
+best AS (SELECT *, row_number() OVER (PARTITION BY customer_id
+                  ORDER BY group_affinity_index DESC NULLS LAST, group_id) AS rn
+         FROM rc WHERE offer_discount_depth < budget)
+SELECT p.customer_id, b.group_id, b.offer_discount_depth
+FROM prof p LEFT JOIN best b ON b.customer_id = p.customer_id AND b.rn = 1
+"""
+
+
+REWARD_CANDIDATES_SQL = reward_candidates_sql()
+SELECT_REWARD_SQL = select_reward_sql()
+SELECT_REWARD_PERCENT_UNITS_SQL = select_reward_sql(units="percent")
+
+REWARD_GROUP_COVERAGE_SQL = f"""
+WITH r AS ({SELECT_REWARD_SQL})
+SELECT r.group_id, g.group_name, count(*) AS customer_count, min(offer_discount_depth) AS min_depth,
+       max(offer_discount_depth) AS max_depth, avg(offer_discount_depth) AS mean_depth
+FROM r LEFT JOIN product_groups g USING (group_id) GROUP BY ALL
+"""
+
+_CARD_RECEIPTS_SQL = "SELECT c.customer_id, r.* FROM receipts r JOIN cards c ON c.customer_card_id = r.customer_card_id"
+
+
+def target_check_by_period_sql(first="2021-02-05", last="2022-04-21", factor=1.5, whole_days=False) -> str:
+    if whole_days:
+        bounds = f"greatest(DATE '{first}', lo) AS f, least(DATE '{last}', hi) AS l"
+        cond = "r.transaction_datetime::DATE BETWEEN p.f AND p.l"
+    else:
+        bounds = (f"CASE WHEN DATE '{first}' < lo THEN lo ELSE DATE '{first}' END AS f, "
+                  f"CASE WHEN DATE '{first}' < lo THEN DATE '{last}' WHEN DATE '{last}' > hi THEN hi "
+                  f"ELSE DATE '{last}' END AS l")
+        cond = "r.transaction_datetime BETWEEN p.f::TIMESTAMP AND p.l::TIMESTAMP"
+    return f"""
+WITH b AS (SELECT min(transaction_datetime)::DATE AS lo, max(transaction_datetime)::DATE AS hi FROM receipts),
+p AS (SELECT {bounds} FROM b),
+r AS ({_CARD_RECEIPTS_SQL})
+SELECT r.customer_id, avg(r.transaction_summ)::DOUBLE * {factor} AS required_check_measure
+FROM r, p WHERE {cond} GROUP BY r.customer_id
+"""
+
+
+def target_check_by_count_sql(n=100, factor=1.15, per_customer=False) -> str:
+    if per_customer:
+        return f"""
+WITH r AS ({_CARD_RECEIPTS_SQL}),
+k AS (SELECT *, row_number() OVER (PARTITION BY customer_id
+             ORDER BY transaction_datetime DESC NULLS FIRST, transaction_id DESC) AS rn FROM r)
+SELECT customer_id, avg(transaction_summ)::DOUBLE * {factor} AS required_check_measure
+FROM k WHERE rn <= {n} GROUP BY customer_id
+"""
+    return f"""
+WITH k AS (SELECT * FROM receipts ORDER BY transaction_datetime DESC NULLS FIRST, transaction_id DESC LIMIT {n})
+SELECT c.customer_id, avg(k.transaction_summ)::DOUBLE * {factor} AS required_check_measure
+FROM k JOIN cards c ON c.customer_card_id = k.customer_card_id GROUP BY c.customer_id
+"""
+
+
+TARGET_CHECK_BY_PERIOD_SQL = target_check_by_period_sql()
+TARGET_CHECK_BY_PERIOD_WHOLE_DAYS_SQL = target_check_by_period_sql(whole_days=True)
+TARGET_CHECK_BY_COUNT_SQL = target_check_by_count_sql()
+TARGET_CHECK_BY_COUNT_PER_CUSTOMER_SQL = target_check_by_count_sql(per_customer=True)
+
+AVERAGE_CHECK_OFFERS_BY_PERIOD_SQL = f"""
+WITH t AS ({target_check_by_period_sql()}), s AS ({select_reward_sql(4, 61, 25)})
+SELECT t.customer_id, t.required_check_measure, g.group_name, s.offer_discount_depth
+FROM t LEFT JOIN s USING (customer_id) LEFT JOIN product_groups g ON g.group_id = s.group_id
+"""
+
+AVERAGE_CHECK_OFFERS_BY_COUNT_SQL = f"""
+WITH t AS ({target_check_by_count_sql()}), s AS ({select_reward_sql(3, 70, 30)})
+SELECT t.customer_id, t.required_check_measure, g.group_name, s.offer_discount_depth
+FROM t LEFT JOIN s USING (customer_id) LEFT JOIN product_groups g ON g.group_id = s.group_id
+"""
+
+
+def visit_targets_sql(start="2022-09-01", end="2022-09-30", added=3) -> str:
+    return f"""
+WITH r AS ({_CARD_RECEIPTS_SQL}),
+f AS (SELECT customer_id,
+             (DATE '{end}' - DATE '{start}')::HUGEINT * count(DISTINCT transaction_datetime) * 86400000000 AS p,
+             (epoch_us(max(transaction_datetime)) - epoch_us(min(transaction_datetime)))::HUGEINT AS q
+      FROM r GROUP BY customer_id)
+SELECT customer_id,
+       CAST(CASE WHEN q IS NULL OR q = 0 THEN NULL
+                 WHEN p >= 0 THEN (2 * p + q) // (2 * q)
+                 ELSE -((-2 * p + q) // (2 * q)) END + {added} AS INTEGER) AS required_transactions_count
+FROM f
+"""
+
+
+VISIT_TARGETS_SQL = visit_targets_sql()
+
+VISIT_OFFERS_SQL = f"""
+WITH v AS ({VISIT_TARGETS_SQL}), s AS ({select_reward_sql(1500, 99, 15)})
+SELECT v.customer_id, DATE '2022-09-01' AS start_date, DATE '2022-09-30' AS end_date,
+       v.required_transactions_count, g.group_name, s.offer_discount_depth
+FROM v LEFT JOIN s USING (customer_id) LEFT JOIN product_groups g ON g.group_id = s.group_id
+"""
+
+_CROSS_SELL_BASE_SQL = f"""
+{_PAIR_EXTRAS_SQL},
+el AS (SELECT * FROM gpx WHERE group_churn_rate <= 1500 AND group_stability_rate < 1),
+top AS (SELECT group_id FROM el ORDER BY group_affinity_index DESC NULLS LAST, customer_id, group_id LIMIT 3),
+pairs AS (SELECT DISTINCT p.customer_id, t.group_id FROM prof p CROSS JOIN top t),
+cat AS (SELECT sp.transaction_store_id AS store, sp.sku_id, pr.group_id,
+               sp.sku_retail_price - sp.sku_purchase_price AS margin
+        FROM store_prices sp JOIN products pr USING (sku_id)
+        WHERE sp.sku_retail_price IS NOT NULL AND sp.sku_purchase_price IS NOT NULL),
+tm AS (SELECT store, group_id, max(margin) AS margin FROM cat GROUP BY ALL),
+sk AS (SELECT group_id, margin, max(sku_id) AS sku_id FROM cat GROUP BY ALL),
+bm AS (SELECT pairs.customer_id, pairs.group_id, sk.sku_id
+       FROM pairs JOIN prof USING (customer_id)
+       JOIN tm ON tm.store = prof.customer_primary_store AND tm.group_id = pairs.group_id
+       JOIN sk ON sk.group_id = pairs.group_id AND sk.margin = tm.margin),
+cnt AS (SELECT bm.customer_id, bm.group_id, bm.sku_id, count(*) AS all_lines,
+               count(*) FILTER (WHERE l.sku_id = bm.sku_id) AS k
+        FROM bm JOIN ph ON ph.customer_id = bm.customer_id AND ph.group_id = bm.group_id
+        JOIN receipt_lines l ON l.transaction_id = ph.transaction_id GROUP BY ALL),
+sf AS (SELECT customer_id, group_id, sku_id FROM cnt WHERE k >= 1 AND (k // all_lines) * 100 < 150)
+"""
+
+CROSS_SELL_GROUPS_SQL = f"WITH {_CROSS_SELL_BASE_SQL} SELECT customer_id, group_id FROM pairs"
+BEST_MARGIN_SKU_SQL = f"WITH {_CROSS_SELL_BASE_SQL} SELECT customer_id, group_id, sku_id FROM bm"
+SKU_SHARE_FILTER_SQL = f"WITH {_CROSS_SELL_BASE_SQL} SELECT customer_id, group_id, sku_id FROM sf"
+
+CROSS_SELL_OFFERS_SQL = f"""
+WITH {_CROSS_SELL_BASE_SQL}
+SELECT sf.customer_id, sf.sku_id, pr.sku_name, min(gpx.step) / 20.0 AS offer_discount_depth
+FROM sf JOIN gpx USING (customer_id, group_id) JOIN prof USING (customer_id)
+JOIN store_prices sp ON sp.transaction_store_id = prof.customer_primary_store AND sp.sku_id = sf.sku_id
+JOIN products pr ON pr.sku_id = sf.sku_id
+WHERE gpx.step IS NOT NULL AND CASE
+  WHEN sp.sku_retail_price > 0 THEN 150 * (sp.sku_retail_price - sp.sku_purchase_price) * 20
+                                    >= gpx.step * sp.sku_retail_price
+  WHEN sp.sku_retail_price < 0 THEN 150 * (sp.sku_retail_price - sp.sku_purchase_price) * 20
+                                    <= gpx.step * sp.sku_retail_price
+  ELSE false END
+GROUP BY ALL
+"""
+
+_CROSS_SELL_INTENT_BASE_SQL = f"""
+{_PAIR_EXTRAS_SQL},
+el AS (SELECT * FROM gpx WHERE group_churn_rate <= 1500 AND group_stability_rate < 1),
+own AS (SELECT * FROM (SELECT customer_id, group_id,
+            CAST(row_number() OVER (PARTITION BY customer_id ORDER BY group_affinity_index DESC NULLS LAST,
+                                    group_id) AS INTEGER) AS group_rank FROM el) WHERE group_rank <= 3),
+cat AS (SELECT sp.transaction_store_id AS store, sp.sku_id, pr.group_id,
+               sp.sku_retail_price - sp.sku_purchase_price AS margin
+        FROM store_prices sp JOIN products pr USING (sku_id)
+        WHERE sp.sku_retail_price IS NOT NULL AND sp.sku_purchase_price IS NOT NULL),
+best AS (SELECT store, group_id, arg_max(sku_id, (margin, sku_id)) AS sku_id, max(margin) AS margin
+         FROM cat GROUP BY ALL),
+bm AS (SELECT own.customer_id, own.group_id, best.sku_id, best.margin
+       FROM own JOIN prof USING (customer_id)
+       JOIN best ON best.store = prof.customer_primary_store AND best.group_id = own.group_id),
+cnt AS (SELECT bm.customer_id, bm.group_id, bm.sku_id, count(*) AS all_lines,
+               count(*) FILTER (WHERE l.sku_id = bm.sku_id) AS k
+        FROM bm JOIN ph ON ph.customer_id = bm.customer_id AND ph.group_id = bm.group_id
+        JOIN receipt_lines l ON l.transaction_id = ph.transaction_id GROUP BY ALL),
+sf AS (SELECT customer_id, group_id, sku_id FROM cnt WHERE k >= 1 AND k * 100 < 150 * all_lines)
+"""
+
+CROSS_SELL_GROUPS_PER_CUSTOMER_SQL = f"WITH {_CROSS_SELL_INTENT_BASE_SQL} SELECT * FROM own"
+BEST_MARGIN_SKU_SAME_STORE_SQL = f"WITH {_CROSS_SELL_INTENT_BASE_SQL} SELECT * FROM bm"
+
+CROSS_SELL_OFFERS_INTENT_SQL = f"""
+WITH {_CROSS_SELL_INTENT_BASE_SQL}
+SELECT sf.customer_id, sf.sku_id, pr.sku_name, min(gpx.step) * 5.0 AS offer_discount_depth
+FROM sf JOIN bm USING (customer_id, group_id, sku_id) JOIN gpx USING (customer_id, group_id)
+JOIN prof USING (customer_id)
+JOIN store_prices sp ON sp.transaction_store_id = prof.customer_primary_store AND sp.sku_id = sf.sku_id
+     AND sp.sku_retail_price - sp.sku_purchase_price = bm.margin
+JOIN products pr ON pr.sku_id = sf.sku_id
+WHERE gpx.step IS NOT NULL AND CASE
+  WHEN sp.sku_retail_price > 0 THEN 150 * (sp.sku_retail_price - sp.sku_purchase_price)
+                                    >= gpx.step * 5 * sp.sku_retail_price
+  WHEN sp.sku_retail_price < 0 THEN 150 * (sp.sku_retail_price - sp.sku_purchase_price)
+                                    <= gpx.step * 5 * sp.sku_retail_price
+  ELSE false END
+GROUP BY ALL
+"""
