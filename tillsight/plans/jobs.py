@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import customers, facts, groups, offers
+from tillsight.operators import customers, facts, groups, offers, quality, reports
 from tillsight.sources.tables import load_model
 
 
@@ -255,3 +255,113 @@ def cross_sell_offers_intent(spark: SparkSession, data_dir: str, n_groups=3, max
     """Cross-sell offers with per-customer groups and percent units."""
     return offers.cross_sell_offers_intent(load_model(spark, data_dir), n_groups, max_churn, max_stability,
                                            max_sku_share, margin_share)
+
+
+def pattern_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values breaking the format rules."""
+    return quality.pattern_violations(load_model(spark, data_dir))
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key values held by more than one row."""
+    return quality.key_violations(load_model(spark, data_dir))
+
+
+def orphan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign-key values without a parent row."""
+    return quality.orphan_violations(load_model(spark, data_dir))
+
+
+def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts in required columns."""
+    return quality.null_violations(load_model(spark, data_dir))
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per table and rule."""
+    return quality.validation_summary(load_model(spark, data_dir))
+
+
+def load_model_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load report: per table, rows, violations and acceptance."""
+    return quality.strict_load_report(load_model(spark, data_dir))
+
+
+def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and day: receipts, customers, revenue."""
+    return reports.store_daily_revenue(load_model(spark, data_dir))
+
+
+def group_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group and month: list, paid, cost, margin, lines."""
+    return reports.group_monthly_sales(load_model(spark, data_dir))
+
+
+def store_group_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and group: paid, cost, margin, discount."""
+    return reports.store_group_margin(load_model(spark, data_dir))
+
+
+def basket_group_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups bought together in one receipt."""
+    return reports.basket_group_pairs(load_model(spark, data_dir))
+
+
+def discount_depth_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group: lines per 5% discount band."""
+    return reports.discount_depth_bands(load_model(spark, data_dir))
+
+
+def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and month: receipts, spend, stores."""
+    return reports.customer_monthly_activity(load_model(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by first-receipt month and active month."""
+    return reports.cohort_retention(load_model(spark, data_dir))
+
+
+def card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card owner: cards held and used, receipts."""
+    return reports.card_usage(load_model(spark, data_dir))
+
+
+def group_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group: buyers, receipts, amount paid."""
+    return reports.group_buyers(load_model(spark, data_dir))
+
+
+def approx_group_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group: estimated distinct buyers."""
+    return reports.approx_group_buyers(load_model(spark, data_dir))
+
+
+def approx_store_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and day: estimated distinct customers."""
+    return reports.approx_store_daily_customers(load_model(spark, data_dir))
+
+
+def approx_check_quantiles_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: approximate median and 90th percentile receipt total."""
+    return reports.approx_check_quantiles_by_store(load_model(spark, data_dir))
+
+
+def unpriced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dropped from purchase analytics, by store and reason."""
+    return reports.unpriced_lines(load_model(spark, data_dir))
+
+
+def price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-SKU pairs with several price rows."""
+    return reports.price_conflicts(load_model(spark, data_dir))
+
+
+def transaction_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts whose total differs from their lines."""
+    return reports.transaction_total_mismatch(load_model(spark, data_dir))
+
+
+def future_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts without a time or after the analysis time."""
+    return reports.future_transactions(load_model(spark, data_dir))
