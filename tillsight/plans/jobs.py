@@ -8,6 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import customers, facts, groups, offers, quality, reports
+from tillsight.plans import refresh
+from tillsight.session import job_dir
+from tillsight.sources import delimited
+from tillsight.sources import feed as feeds
 from tillsight.sources.tables import load_model
 
 
@@ -365,3 +369,76 @@ def transaction_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts without a time or after the analysis time."""
     return reports.future_transactions(load_model(spark, data_dir))
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.read_feed(spark, data_dir)
+
+
+def parse_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered transactions, typed, latest delivery per transaction id."""
+    return feeds.parse_feed_transactions(_feed(spark, data_dir))
+
+
+def parse_feed_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered receipt lines, typed, every accepted line kept."""
+    return feeds.parse_feed_receipt_lines(_feed(spark, data_dir))
+
+
+def parse_feed_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered people, typed, latest delivery per customer id."""
+    return feeds.parse_feed_people(_feed(spark, data_dir))
+
+
+def parse_feed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered cards, typed, latest delivery per card id."""
+    return feeds.parse_feed_cards(_feed(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines that fail parsing, with the first reason; also stored
+    as its own table under the shared folder."""
+    q = feeds.feed_quarantine(_feed(spark, data_dir))
+    path = f"{job_dir(spark, 'quarantine')}/feed_quarantine"
+    q.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all delivery batches (resumable, batch by batch) and return the
+    current receipts table as written."""
+    m = load_model(spark, data_dir)
+    return refresh.apply_deliveries(m, _feed(spark, data_dir), job_dir(spark, "deliveries"))["receipts"]
+
+
+def merge_feed_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all delivery batches and return the current people table (the
+    current cards table is written beside it)."""
+    m = load_model(spark, data_dir)
+    return refresh.apply_deliveries(m, _feed(spark, data_dir), job_dir(spark, "deliveries"))["people"]
+
+
+def customer_profiles_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply deliveries, then rebuild and store the customer table."""
+    m = load_model(spark, data_dir)
+    return refresh.customer_profiles_after_feed(m, _feed(spark, data_dir), job_dir(spark, "refresh"))
+
+
+def materialize_derived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four derived tables; report their row counts."""
+    return refresh.materialize_derived(load_model(spark, data_dir), job_dir(spark, "derived"))
+
+
+def offers_run(spark: SparkSession, data_dir: str, method: int = 1) -> DataFrame:
+    """Build derived tables, then produce and store all three offer kinds."""
+    return refresh.offers_run(load_model(spark, data_dir), job_dir(spark, "offers"), method=method)
+
+
+def export_delimited_roundtrip(spark: SparkSession, data_dir: str, sep: str = "\t") -> DataFrame:
+    """Export receipts and lines as delimited text and read them back."""
+    return delimited.export_delimited_roundtrip(load_model(spark, data_dir), job_dir(spark, "export"), sep)
+
+
+def export_model_roundtrip(spark: SparkSession, data_dir: str, sep: str = "\t") -> DataFrame:
+    """Export all eight tables as delimited text, load back, count rows."""
+    return delimited.export_model_roundtrip(load_model(spark, data_dir), job_dir(spark, "export"), sep)
