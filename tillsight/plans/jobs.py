@@ -12,7 +12,8 @@ from tillsight.plans import refresh
 from tillsight.session import job_dir
 from tillsight.sources import delimited
 from tillsight.sources import feed as feeds
-from tillsight.sources.tables import load_model
+from tillsight.sources.tables import FEED_LINES_SCHEMA, SCHEMAS, load_model
+from tillsight.streaming import streams
 
 
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,3 +443,37 @@ def export_delimited_roundtrip(spark: SparkSession, data_dir: str, sep: str = "\
 def export_model_roundtrip(spark: SparkSession, data_dir: str, sep: str = "\t") -> DataFrame:
     """Export all eight tables as delimited text, load back, count rows."""
     return delimited.export_model_roundtrip(load_model(spark, data_dir), job_dir(spark, "export"), sep)
+
+
+def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily revenue kept current from the receipts table read as a stream."""
+    m = load_model(spark, data_dir)
+    out = job_dir(spark, "stream-store-revenue")
+    src = streams.read_stream(spark, data_dir, SCHEMAS["receipts"], file_glob="receipts.parquet")
+    return streams.store_daily_revenue_stream(src, m.cards, out, f"{out}/_checkpoint")
+
+
+def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features kept current from the receipts table read as a stream."""
+    m = load_model(spark, data_dir)
+    out = job_dir(spark, "stream-customer-features")
+    src = streams.read_stream(spark, data_dir, SCHEMAS["receipts"], file_glob="receipts.parquet")
+    return streams.customer_features_stream(src, m.cards, m.analysis_time, out, f"{out}/_checkpoint")
+
+
+def stream_group_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly group sales kept current from receipt lines read as a stream."""
+    m = load_model(spark, data_dir)
+    out = job_dir(spark, "stream-group-sales")
+    src = streams.read_stream(spark, data_dir, SCHEMAS["receipt_lines"], file_glob="receipt_lines.parquet")
+    return streams.group_monthly_sales_stream(
+        src, m.receipts, m.cards, m.products, m.store_prices, out, f"{out}/_checkpoint"
+    )
+
+
+def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts kept current from delivered lines read as a stream."""
+    m = load_model(spark, data_dir)
+    out = job_dir(spark, "stream-feed")
+    src = streams.read_stream(spark, data_dir, FEED_LINES_SCHEMA, file_glob="feed_lines.parquet")
+    return streams.feed_load_stream(src, m.receipts, out, f"{out}/_checkpoint")

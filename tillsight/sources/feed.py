@@ -81,7 +81,7 @@ def _checked(feed: DataFrame, kind: str) -> DataFrame:
     schema = SCHEMAS[table]
     base = ["line_id", "batch_id", "file_name", "line_no", "line"]
     df = _split(feed)
-    df = df.select(*base, "_n", *[_unquote(F.col("_raw")[i]).alias(f"_t{i}") for i in range(len(roles))])
+    df = df.select(*base, "_n", *[_unquote(F.get(F.col("_raw"), i)).alias(f"_t{i}") for i in range(len(roles))])
     missing, bad_number, bad_time, typed = [], [], [], []
     for i, (role, field) in enumerate(zip(roles, schema.fields)):
         t = F.col(f"_t{i}")
