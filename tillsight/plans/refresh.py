@@ -57,7 +57,8 @@ def _accepted_for_batch(batch: DataFrame) -> dict[str, DataFrame]:
 
 def apply_deliveries(m: Model, feed_lines: DataFrame, target_dir: str) -> dict[str, DataFrame]:
     """Apply every delivery batch not yet applied under ``target_dir``, then
-    write the current receipts, receipt lines, people and cards tables.
+    write the current receipts, people and cards tables (receipt lines are
+    appended per batch and read as stored lines plus delivered lines).
 
     The accepted rows and the quarantined lines of all pending batches are
     written in one pass, partitioned by batch with dynamic partition
@@ -87,9 +88,17 @@ def apply_deliveries(m: Model, feed_lines: DataFrame, target_dir: str) -> dict[s
             "append"
         ).parquet(progress)
     current = current_tables(m, target_dir)
+    out = {}
     for table, df in current.items():
+        if table == "receipt_lines":
+            # Lines are append-only: the delivered lines already sit in their
+            # batch folders, so the current table is a union, not a rewrite
+            # of the largest table.
+            out[table] = df
+            continue
         df.write.mode("overwrite").parquet(f"{target_dir}/current/{table}")
-    return {t: spark.read.parquet(f"{target_dir}/current/{t}") for t in current}
+        out[table] = spark.read.parquet(f"{target_dir}/current/{table}")
+    return out
 
 
 def _delivered(spark: SparkSession, target_dir: str, table: str) -> DataFrame | None:
