@@ -169,9 +169,30 @@ class Model:
         self._cache.clear()
 
 
+# Tables that grow with customers and receipts; their scans drive parallelism.
+FACT_TABLES = {"receipts", "receipt_lines", "cards", "people"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session's
+    default parallelism (a file of one large row group is read by one task)
+    evenly over all cores.  A scan already split that finely is returned as
+    it is, so at scale this adds no shuffle.  Round-robin (not by key) keeps
+    a customer with a huge share of rows spread, so aggregates still combine
+    map-side."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load_model(spark: SparkSession, data_dir: str) -> Model:
     """Read the eight tables stored as Parquet under ``data_dir``."""
-    return Model(**{name: read_table(spark, data_dir, name) for name in TABLE_ORDER})
+    tables = {}
+    for name in TABLE_ORDER:
+        df = read_table(spark, data_dir, name)
+        tables[name] = spread(df) if name in FACT_TABLES else df
+    return Model(**tables)
 
 
 def model_from_frames(frames: dict[str, DataFrame]) -> Model:
