@@ -69,6 +69,8 @@ CASES = {
     "price_conflicts": reports.PRICE_CONFLICTS_SQL,
     "transaction_total_mismatch": reports.TRANSACTION_TOTAL_MISMATCH_SQL,
     "future_transactions": reports.FUTURE_TRANSACTIONS_SQL,
+    "segment_group_penetration": reports.SEGMENT_GROUP_PENETRATION_SQL,
+    "churn_watchlist": reports.CHURN_WATCHLIST_SQL,
 }
 
 # The slowest DuckDB statements (many nested expansions) run on the small set only.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exprs import ceil_ratio_steps, month_start
-from tillsight.operators.customers import ntz_literal
+from tillsight.operators.customers import CUSTOMER_PROFILES_SQL, customer_profiles, ntz_literal
 from tillsight.operators.facts import (
     PRICED_LINES_SQL,
     PURCHASE_HISTORY_SQL,
@@ -394,3 +394,76 @@ SELECT transaction_id, customer_id, transaction_datetime,
 FROM ({_OWNER_SQL})
 WHERE transaction_datetime IS NULL OR transaction_datetime > (SELECT analysis_formation FROM as_of)
 """
+
+
+# ------------------------------------------------------------ campaign targeting
+
+
+def segment_group_penetration(m: Model) -> DataFrame:
+    """Per customer segment and known group: how many of the segment's
+    customers bought the group, their share of the segment and what they paid
+    for it, to pick the groups a segment campaign should feature."""
+    profiles = customer_profiles(m).select("customer_id", "customer_segment")
+    pairs = _known_group_history(m).groupBy("customer_id", "group_id").agg(
+        F.sum("group_summ_paid").alias("_paid")
+    )
+    sizes = profiles.groupBy("customer_segment").agg(F.count(F.lit(1)).alias("segment_size"))
+    per = pairs.join(profiles, "customer_id").groupBy("customer_segment", "group_id").agg(
+        F.count(F.lit(1)).alias("buyer_count"), F.sum("_paid").cast(SUM_MONEY).alias("paid_amount")
+    )
+    # At most 28 segments: the size table is tiny.
+    return per.join(F.broadcast(sizes), per["customer_segment"].eqNullSafe(sizes["customer_segment"])).select(
+        per["customer_segment"],
+        "group_id",
+        "buyer_count",
+        "segment_size",
+        (F.col("buyer_count") / F.col("segment_size")).alias("penetration"),
+        "paid_amount",
+    )
+
+
+def churn_watchlist(m: Model, per_store: int = 10) -> DataFrame:
+    """Per primary store: the highest-spending customers at high churn risk
+    (churn label High, average check High or Medium), at most ``per_store``
+    per store, for a win-back call list.  The limit is the report's purpose."""
+    at_risk = customer_profiles(m).filter(
+        (F.col("customer_churn_segment") == "High")
+        & F.col("customer_average_check_segment").isin("High", "Medium")
+    )
+    w = Window.partitionBy("customer_primary_store").orderBy(
+        F.col("customer_average_check").desc_nulls_last(), "customer_id"
+    )
+    return (
+        at_risk.select(
+            "customer_primary_store",
+            "customer_id",
+            "customer_average_check",
+            "customer_churn_rate",
+            "customer_inactive_period",
+            F.row_number().over(w).alias("store_rank"),
+        )
+        .filter(F.col("store_rank") <= per_store)
+    )
+
+
+SEGMENT_GROUP_PENETRATION_SQL = f"""
+WITH p AS ({CUSTOMER_PROFILES_SQL}),
+pairs AS (SELECT customer_id, group_id, sum(group_summ_paid) AS paid FROM ({_KNOWN_PH_SQL}) GROUP BY 1, 2),
+sizes AS (SELECT customer_segment, count(*) AS segment_size FROM p GROUP BY 1),
+per AS (SELECT p.customer_segment, pairs.group_id, count(*) AS buyer_count,
+               CAST(sum(paid) AS DECIMAL(38,10)) AS paid_amount
+        FROM pairs JOIN p USING (customer_id) GROUP BY 1, 2)
+SELECT per.customer_segment, per.group_id, per.buyer_count, sizes.segment_size,
+       per.buyer_count / sizes.segment_size AS penetration, per.paid_amount
+FROM per JOIN sizes ON per.customer_segment IS NOT DISTINCT FROM sizes.customer_segment
+"""
+
+CHURN_WATCHLIST_SQL = f"""
+WITH p AS ({CUSTOMER_PROFILES_SQL}),
+r AS (SELECT customer_primary_store, customer_id, customer_average_check, customer_churn_rate,
+             customer_inactive_period,
+             CAST(row_number() OVER (PARTITION BY customer_primary_store
+                  ORDER BY customer_average_check DESC NULLS LAST, customer_id) AS INTEGER) AS store_rank
+      FROM p WHERE customer_churn_segment = 'High' AND customer_average_check_segment IN ('High', 'Medium'))
+SELECT * FROM r WHERE store_rank <= 10
+"""

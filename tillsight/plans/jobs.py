@@ -477,3 +477,13 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "stream-feed")
     src = streams.read_stream(spark, data_dir, FEED_LINES_SCHEMA, file_glob="feed_lines.parquet")
     return streams.feed_load_stream(src, m.receipts, out, f"{out}/_checkpoint")
+
+
+def segment_group_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer segment and group: buyers, share of the segment, amount paid."""
+    return reports.segment_group_penetration(load_model(spark, data_dir))
+
+
+def churn_watchlist(spark: SparkSession, data_dir: str, per_store: int = 10) -> DataFrame:
+    """Per store: top spenders at high churn risk, for win-back calls."""
+    return reports.churn_watchlist(load_model(spark, data_dir), per_store)
