@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exprs import round_half_away_ratio, safe_div
-from tillsight.operators.customers import CUSTOMER_PROFILES_SQL, customer_features_full, customer_profiles
+from tillsight.operators.customers import CUSTOMER_PROFILES_SQL, customer_features_full, primary_store
 from tillsight.operators.facts import PRICED_LINES_SQL, PURCHASE_HISTORY_SQL, card_receipts, purchase_history
 from tillsight.operators.groups import GROUP_PROFILES_SQL, group_profiles_full, last_receipts
 from tillsight.sources.tables import Model
@@ -25,6 +25,12 @@ from tillsight.sources.tables import Model
 PAIR = ["customer_id", "group_id"]
 
 
+def _customers(m: Model) -> DataFrame:
+    """The customers of the customer table (those with a receipt of a known
+    card), without computing its rank-based labels."""
+    return customer_features_full(m).select("customer_id")
+
+
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
@@ -94,7 +100,7 @@ def select_reward(
             )
         ).alias("_best")
     )
-    customers = customer_profiles(m).select("customer_id")
+    customers = _customers(m)
     return customers.join(best, "customer_id", "left").select(
         "customer_id",
         F.col("_best.g").alias("group_id"),
@@ -220,7 +226,7 @@ def visit_targets(m: Model, start="2022-09-01", end="2022-09-30", added: int = 3
         86_400_000_000
     ).cast("decimal(12,0)")
     base = round_half_away_ratio(p, F.col("_span_micros"))
-    customers = customer_profiles(m).select("customer_id")
+    customers = _customers(m)
     return customers.join(f.select("customer_id", (base + F.lit(added)).cast("int").alias("required_transactions_count")),
                           "customer_id", "left")
 
@@ -272,7 +278,7 @@ def cross_sell_groups(m: Model, n_groups: int = 3, max_churn: float = 1500, max_
         .collect()
     )
     ids = sorted({r["group_id"] for r in top})
-    customers = customer_profiles(m).select("customer_id")
+    customers = _customers(m)
     if not ids:
         return customers.select("customer_id", F.lit(None).cast("long").alias("group_id")).limit(0)
     return customers.select("customer_id", F.explode(F.array(*[F.lit(i) for i in ids])).alias("group_id"))
@@ -308,7 +314,7 @@ def _priced_catalog(m: Model) -> DataFrame:
 
 
 def _with_primary_store(m: Model, pairs: DataFrame) -> DataFrame:
-    stores = customer_profiles(m).select("customer_id", F.col("customer_primary_store").alias("store"))
+    stores = primary_store(m).select("customer_id", F.col("customer_primary_store").alias("store"))
     return pairs.join(stores, "customer_id")
 
 
