@@ -186,13 +186,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def load_model(spark: SparkSession, data_dir: str) -> Model:
-    """Read the eight tables stored as Parquet under ``data_dir``."""
+def load_model(spark: SparkSession, data_dir: str, strict: bool = False) -> Model:
+    """Read the eight tables stored as Parquet under ``data_dir``.  With
+    ``strict`` the load is rejected when any rule of the data model is broken
+    (see ``tillsight.operators.quality``)."""
     tables = {}
     for name in TABLE_ORDER:
         df = read_table(spark, data_dir, name)
         tables[name] = spread(df) if name in FACT_TABLES else df
-    return Model(**tables)
+    model = Model(**tables)
+    if strict:
+        from tillsight.operators.quality import strict_load
+
+        strict_load(model)
+    return model
 
 
 def model_from_frames(frames: dict[str, DataFrame]) -> Model:
