@@ -136,7 +136,7 @@ def purchase_periods_full(m: Model) -> DataFrame:
 
 def purchase_periods(m: Model) -> DataFrame:
     """Per (customer, known group): first and last purchase, purchase count
-    (lines, as the reference counts them), purchase interval in days and the
+    (lines, as the legacy rules count them), purchase interval in days and the
     smallest discount rate."""
     return purchase_periods_full(m).drop("discount_step")
 

@@ -199,7 +199,7 @@ def _discounted_lines(m: Model) -> DataFrame:
 
 
 def _discount_measures(m: Model) -> DataFrame:
-    """Discount share and average discount as the reference counts them: each
+    """Discount share and average discount as the legacy rules count them: each
     discounted line of the group is paired with every history row (every
     group) of its receipt."""
 

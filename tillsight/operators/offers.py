@@ -1,7 +1,7 @@
 """Rewards and personal offers: reward candidates and selection, average-check
 targets, visit targets and cross-sell offers.
 
-The reference searches rewards customer by customer, banning a group and
+The legacy reward rules search customer by customer, banning a group and
 retrying when its depth exceeds the budget.  Filtering candidates by the
 budget first and taking the best remaining group per customer picks the same
 group, so the whole search is one aggregate: a minimum over a struct ordered
@@ -46,13 +46,13 @@ def reward_candidates(
     max_discount_share: float = 70,
     margin_share: float = 30,
     banned=(),
-    units: str = "reference",
+    units: str = "legacy",
 ) -> DataFrame:
     """Customer-group pairs that may carry a reward, with budget and depth.
 
-    ``units="reference"`` compares the discount share (a fraction) with the
+    ``units="legacy"`` compares the discount share (a fraction) with the
     limit as given and budgets margin x share / history rows / 100, as the
-    reference does.  ``units="percent"`` reads both limits as percents: the
+    legacy rules do.  ``units="percent"`` reads both limits as percents: the
     share is compared x 100 and the budget is a percent of the amount paid.
     The depth is the discount rate rounded up to a 5% step, in percent.
     """
@@ -63,7 +63,7 @@ def reward_candidates(
         budget = safe_div(
             F.col("group_margin") * F.lit(float(margin_share)), F.col("paid_total").cast("double")
         )
-    elif units == "reference":
+    elif units == "legacy":
         share_ok = F.col("group_discount_share") < F.lit(float(max_discount_share))
         budget = F.col("group_margin") * F.lit(float(margin_share)) / F.col("history_rows") / F.lit(100.0)
     else:
@@ -84,7 +84,7 @@ def select_reward(
     max_churn: float = 3,
     max_discount_share: float = 70,
     margin_share: float = 30,
-    units: str = "reference",
+    units: str = "legacy",
 ) -> DataFrame:
     """Per customer of the customer table: the highest-affinity candidate
     whose depth is below its budget (ties: smaller group id), or NULLs."""
@@ -141,7 +141,7 @@ def target_check_by_period(m: Model, first="2021-02-05", last="2022-04-21", fact
                            whole_days: bool = False) -> DataFrame:
     """Per customer: mean receipt total within a date period x ``factor``.
 
-    As the reference, only the first applicable rule is applied: a start
+    As the legacy rules, only the first applicable rule is applied: a start
     before the data moves to the first date; else an end after the data moves
     to the last date; else a start not before the end is an error.  Receipts
     count from the start's midnight to the end's midnight.  ``whole_days=True``
@@ -171,7 +171,7 @@ def target_check_by_period(m: Model, first="2021-02-05", last="2022-04-21", fact
 
 def target_check_by_count(m: Model, n: int = 100, factor: float = 1.15, per_customer: bool = False) -> DataFrame:
     """Target check from the n most recent receipts of the whole chain (as the
-    reference does), or of each customer with ``per_customer=True``."""
+    legacy rules do), or of each customer with ``per_customer=True``."""
     if per_customer:
         recent = last_receipts(m, n).join(
             card_receipts(m).select("transaction_id", "transaction_summ"), "transaction_id"
@@ -265,7 +265,7 @@ def _eligible_groups(m: Model, max_churn: float, max_stability: float) -> DataFr
 
 def cross_sell_groups(m: Model, n_groups: int = 3, max_churn: float = 1500, max_stability: float = 1) -> DataFrame:
     """The groups of the n best stable, not-churned customer-group rows by
-    affinity, one list offered to every customer, as the reference does.
+    affinity, one list offered to every customer, as the legacy rules do.
 
     The list holds at most ``n_groups`` ids (a top-k), so it is collected and
     attached to each customer as a literal array: no cross join.
@@ -320,7 +320,7 @@ def _with_primary_store(m: Model, pairs: DataFrame) -> DataFrame:
 
 def best_margin_sku(m: Model, n_groups=3, max_churn=1500, max_stability=1) -> DataFrame:
     """Per cross-sell pair: the top price margin of the group at the primary
-    store, then (as the reference does) the largest SKU of the group with
+    store, then (as the legacy rules do) the largest SKU of the group with
     that margin at any store."""
     cat = _priced_catalog(m)
     top = cat.groupBy(F.col("transaction_store_id").alias("store"), "group_id").agg(F.max("margin").alias("margin"))
@@ -363,7 +363,7 @@ def sku_share_filter(m: Model, n_groups=3, max_churn=1500, max_stability=1, max_
                      exact_share: bool = False) -> DataFrame:
     """Keep cross-sell SKUs the customer bought whose share of lines in the
     customer's baskets of the group is under ``max_sku_share`` percent.  As the
-    reference, the share is an integer division (0 or 100) unless
+    legacy rules, the share is an integer division (0 or 100) unless
     ``exact_share=True``."""
     bm = best_margin_sku(m, n_groups, max_churn, max_stability)
     counts = _sku_line_counts(m, bm)
@@ -387,7 +387,7 @@ def cross_sell_offers(m: Model, n_groups=3, max_churn=1500, max_stability=1, max
                       margin_share=150) -> DataFrame:
     """Cross-sell offers: the chosen SKU when margin_share x its price margin
     rate at the primary store covers the group's discount depth (a fraction
-    rounded up to 0.05), as the reference computes it."""
+    rounded up to 0.05), as the legacy rules compute it."""
     rows = sku_share_filter(m, n_groups, max_churn, max_stability, max_sku_share)
     steps = group_profiles_full(m).select(*PAIR, "discount_step").filter(F.col("discount_step").isNotNull())
     prices = m.store_prices.select(F.col("transaction_store_id").alias("store"), "sku_id",
@@ -459,7 +459,7 @@ prof AS ({CUSTOMER_PROFILES_SQL})
 """
 
 
-def reward_candidates_sql(max_churn=3, max_discount_share=70, margin_share=30, units="reference") -> str:
+def reward_candidates_sql(max_churn=3, max_discount_share=70, margin_share=30, units="legacy") -> str:
     if units == "percent":
         share = f"100 * group_discount_share < {max_discount_share}"
         budget = f"group_margin * {margin_share} / nullif(paid::DOUBLE, 0)"
@@ -473,7 +473,7 @@ FROM gpx WHERE group_churn_rate <= {max_churn} AND {share} AND group_min_discoun
 """
 
 
-def select_reward_sql(max_churn=3, max_discount_share=70, margin_share=30, units="reference") -> str:
+def select_reward_sql(max_churn=3, max_discount_share=70, margin_share=30, units="legacy") -> str:
     return f"""
 WITH rc AS ({reward_candidates_sql(max_churn, max_discount_share, margin_share, units)}),
 prof AS ({CUSTOMER_PROFILES_SQL}),

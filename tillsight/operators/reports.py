@@ -5,7 +5,7 @@ All are aggregates with map-side partial aggregation; distinct counts use
 Spark's two-phase distinct aggregation, which removes duplicates before the
 final shuffle.  The approximate variants replace the distinct count with a
 HyperLogLog++ sketch and fall back to the exact count only for the small keys
-where the contract of exactness applies, so the exact work stays bounded.
+where exact counts are required, so the exact work stays bounded.
 """
 
 from __future__ import annotations

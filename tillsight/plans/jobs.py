@@ -173,7 +173,7 @@ def reward_group_coverage(spark: SparkSession, data_dir: str, max_churn=3, max_d
 
 def target_check_by_period(spark: SparkSession, data_dir: str, first="2021-02-05", last="2022-04-21",
                            factor=1.5) -> DataFrame:
-    """Per customer: period average check x factor, reference clamping."""
+    """Per customer: period average check x factor, legacy clamping."""
     return offers.target_check_by_period(load_model(spark, data_dir), first, last, factor)
 
 
@@ -232,7 +232,7 @@ def cross_sell_groups_per_customer(spark: SparkSession, data_dir: str, n_groups=
 
 
 def best_margin_sku(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500, max_stability=1) -> DataFrame:
-    """Per cross-sell pair: the top-margin SKU, chosen as the reference does."""
+    """Per cross-sell pair: the top-margin SKU, chosen by the legacy rule."""
     return offers.best_margin_sku(load_model(spark, data_dir), n_groups, max_churn, max_stability)
 
 
@@ -250,7 +250,7 @@ def sku_share_filter(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1
 
 def cross_sell_offers(spark: SparkSession, data_dir: str, n_groups=3, max_churn=1500, max_stability=1,
                       max_sku_share=150, margin_share=150) -> DataFrame:
-    """Cross-sell offers as the reference computes them."""
+    """Cross-sell offers under the legacy rules."""
     return offers.cross_sell_offers(load_model(spark, data_dir), n_groups, max_churn, max_stability,
                                     max_sku_share, margin_share)
 
