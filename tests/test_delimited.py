@@ -50,3 +50,12 @@ def test_timestamps_use_one_digit_hour(spark, m):
     text = "\n".join(r[0] for r in spark.read.text(f"{out}/r").collect())
     assert "03.02.2023 9:05:07" in text
     assert "\tNULL\t" in text
+
+
+def test_strict_delimited_load_rejects_broken_rules(spark, m):
+    from tillsight.operators.quality import LoadRejected
+
+    out = tempfile.mkdtemp(prefix="tillsight-csv-")
+    paths = delimited.export_model(m, out)
+    with pytest.raises(LoadRejected):
+        delimited.load_delimited_model(spark, paths, strict=True)

@@ -40,3 +40,11 @@ def test_results_do_not_depend_on_partitions(spark):
 def test_strict_load_rejects_the_test_data(spark):
     with pytest.raises(quality.LoadRejected):
         load_model(spark, sf_dir("sf0.001"), strict=True)
+
+
+def test_top_k_windows_are_limited_before_the_shuffle(spark):
+    from tillsight.operators import customers, groups
+
+    m = load_model(spark, sf_dir("sf0.001"))
+    for df in [customers.primary_store(m), groups.last_receipts(m, 4)]:
+        assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()

@@ -45,7 +45,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
 
 def read_delimited(spark: SparkSession, table: str, path: str, sep: str = "\t", strict: bool = True) -> DataFrame:
     """Read one table's delimited text with its declared schema.  ``strict``
-    fails on the first malformed row, as the source's import does."""
+    fails on the first malformed row, as a constrained import does."""
     return (
         spark.read.schema(SCHEMAS[table])
         .options(**_options(sep))
@@ -64,9 +64,16 @@ def export_model(m: Model, out_dir: str, sep: str = "\t") -> dict[str, str]:
     return paths
 
 
-def load_delimited_model(spark: SparkSession, paths: dict[str, str], sep: str = "\t") -> Model:
-    """Load all eight tables from delimited folders, parents before children."""
-    return Model(**{name: read_delimited(spark, name, paths[name], sep) for name in TABLE_ORDER})
+def load_delimited_model(spark: SparkSession, paths: dict[str, str], sep: str = "\t", strict: bool = False) -> Model:
+    """Load all eight tables from delimited folders, parents before children.
+    With ``strict`` the load is rejected when any rule of the data model is
+    broken, as a constrained import would."""
+    model = Model(**{name: read_delimited(spark, name, paths[name], sep) for name in TABLE_ORDER})
+    if strict:
+        from tillsight.operators.quality import strict_load
+
+        strict_load(model)
+    return model
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
