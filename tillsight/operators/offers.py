@@ -657,3 +657,35 @@ WHERE gpx.step IS NOT NULL AND CASE
   ELSE false END
 GROUP BY ALL
 """
+
+
+def offer_overlap(m: Model, check_limits=(4, 61, 25), visit_limits=(1500, 99, 15),
+                  cross_sell=(3, 1500, 1, 150, 150)) -> DataFrame:
+    """Per customer: the reward group of the average-check offer (target by
+    the example period) and of the visit offer, the number of cross-sell
+    SKUs offered, and how many of the three kinds carry a discount, so a
+    campaign can avoid stacking discounts on one customer."""
+    check = average_check_offers(m, 1, "2021-02-05", "2022-04-21", 100, 1.5, *check_limits).select(
+        "customer_id", F.col("group_name").alias("average_check_group")
+    )
+    visits = visit_offers(m, "2022-09-01", "2022-09-30", 3, *visit_limits).select(
+        "customer_id", F.col("group_name").alias("visit_group")
+    )
+    cross = cross_sell_offers(m, *cross_sell).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("cross_sell_count")
+    )
+    j = (
+        _customers(m)
+        .join(check, "customer_id", "left")
+        .join(visits, "customer_id", "left")
+        .join(cross, "customer_id", "left")
+    )
+    count = F.coalesce(F.col("cross_sell_count"), F.lit(0))
+    kinds = (
+        F.col("average_check_group").isNotNull().cast("int")
+        + F.col("visit_group").isNotNull().cast("int")
+        + (count > 0).cast("int")
+    )
+    return j.select(
+        "customer_id", "average_check_group", "visit_group", count.alias("cross_sell_count"), kinds.alias("offer_kinds")
+    )

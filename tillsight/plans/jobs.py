@@ -487,3 +487,8 @@ def segment_group_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_watchlist(spark: SparkSession, data_dir: str, per_store: int = 10) -> DataFrame:
     """Per store: top spenders at high churn risk, for win-back calls."""
     return reports.churn_watchlist(load_model(spark, data_dir), per_store)
+
+
+def offer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: which offer kinds carry a discount, to avoid stacking them."""
+    return offers.offer_overlap(load_model(spark, data_dir))
