@@ -149,7 +149,8 @@ class Model:
     def memo(self, key, build, persist: bool = False):
         """Reuse one DataFrame object per derived table within this bundle.
 
-        With ``persist=True`` the table is kept (memory, spilling to disk) on
+        With ``persist=True`` the table is kept (memory, spilling to disk,
+        unserialized) on
         first use, so the many branches of one plan that read it scan it once
         instead of recomputing its joins; lost blocks are recomputed from
         lineage.  Spark cannot share such branches by itself, since each
@@ -158,7 +159,7 @@ class Model:
         if key not in self._cache:
             df = build()
             if persist:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                df = df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
             self._cache[key] = df
         return self._cache[key]
 
