@@ -150,10 +150,9 @@ class Model:
         """Reuse one DataFrame object per derived table within this bundle.
 
         With ``persist=True`` the table is kept (memory, spilling to disk,
-        unserialized) on
-        first use, so the many branches of one plan that read it scan it once
-        instead of recomputing its joins; lost blocks are recomputed from
-        lineage.  Spark cannot share such branches by itself, since each
+        unserialized) on first use, so the many branches of one plan that read
+        it scan it once instead of recomputing its joins; lost blocks are
+        recomputed from lineage.  Spark cannot share such branches by itself, since each
         prunes different columns.
         """
         if key not in self._cache:
