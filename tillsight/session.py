@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillsight") -> SparkSession:
@@ -33,19 +33,24 @@ def shared_dir(spark: SparkSession) -> str:
     reach).  Only a local session without the setting gets a fresh private
     folder, so that development runs work out of the box.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local":
         path = tempfile.mkdtemp(prefix="tillsight-")
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
         return path
     raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder, so that the
+    branches and rounds that read it neither repeat its work nor depend on the
+    executors that did it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tillsight/{name}-{uuid.uuid4().hex[:12]}"
