@@ -1,0 +1,35 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.session import settled
+
+
+def components(links: DataFrame) -> DataFrame:
+    """From ``links`` (a, b) to one row (node, root) per node, root being the
+    smallest node that it is linked with over any number of steps.
+
+    Each round hangs every node on its smallest neighbour, first among larger
+    ones, then among smaller ones, which roughly halves all paths (large star
+    and small star).  Smallest neighbours are aggregated before they are
+    joined back, so a node with very many links needs no large task."""
+    stars = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
+    state = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("at"), F.least("at", "low").alias("low"))
+        larger = stars.join(least, F.col("b") == F.col("at")).select("a", F.col("low").alias("b"))
+        large = larger.filter("a <> b").distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        hung = large.join(lowest.withColumnRenamed("a", "at"), F.col("a") == F.col("at")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        stars = settled(hung.unionByName(lowest.select("a", F.col("low").alias("b"))).filter("a <> b").distinct())
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    )
