@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,10 +111,40 @@ def full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share ``percent`` of their union."""
-    one = sets.select(F.col("print").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("print").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(one, "a").join(other, "b").filter(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
+    one = sets.select(F.col("print").alias("a"), F.col("shingles").alias("_one"))
+    other = sets.select(F.col("print").alias("b"), F.col("shingles").alias("_other"))
+    both = F.size(F.array_intersect("_one", "_other"))
+    near = pairs.join(one, "a").join(other, "b").filter(100 * both >= percent * (F.size("_one") + F.size("_other") - both))
+    return near.drop("_one", "_other")
+
+
+def crowded_buckets(marked: DataFrame) -> DataFrame:
+    """band and print of every bucket that holds different sets.  Band keys
+    travel as packed arrays, each bucket's to one part."""
+    parts = 2 * int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entry = np.dtype([("band", "<u8"), ("print", "<i8")])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands").flatten().to_numpy().view(np.uint64)
+            found = np.zeros(len(bands), entry)
+            found["band"], found["print"] = bands, np.repeat(batch.column("print").to_numpy(), len(bands) // max(1, batch.num_rows))
+            found = np.unique(found)
+            part = found["band"] % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            groups = [g for g in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(g)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(part[g[0]]) for g in groups], pa.int32()), pa.array([found[g].tobytes() for g in groups], pa.binary())], ["part", "data"]
+            )
+
+    def crowded(frame: pd.DataFrame) -> pd.DataFrame:
+        found = np.unique(np.frombuffer(b"".join(frame["data"]), entry))
+        same = np.diff(found["band"]) == 0
+        found = found[np.concatenate(([False], same)) | np.concatenate((same, [False]))]
+        return pd.DataFrame({"band": found["band"].view(np.int64), "print": found["print"]})
+
+    filed = marked.filter("print is not null").select("print", "bands").mapInArrow(pack, "part int, data binary")
+    return filed.groupBy("part").applyInPandas(crowded, "band long, print long")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -127,36 +158,41 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     their texts like any others."""
     marked = settled(sketches(docs, n))
     # Equal sets are one node, however many documents have them.
-    nodes = marked.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
-    filed = nodes.select("print", "doc_id", "bits", F.explode("bands").alias("band"))
-    shared = filed.groupBy("band").agg(F.min("print").alias("low"), F.max("print").alias("high")).filter("low < high").select("band")
-    crowded = settled(filed.join(shared, "band"))
-    sets = settled(full_sets(docs, crowded.select("doc_id", "print").distinct(), n).dropDuplicates(["print"]))
+    nodes = marked.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    buckets = settled(crowded_buckets(marked))
+    wanted = settled(nodes.join(buckets.select("print").distinct(), "print"))
+    sets = settled(full_sets(docs, wanted, n).dropDuplicates(["print"]))
 
-    roots, links, turn = crowded.select(F.col("print").alias("node"), F.col("print").alias("root")).distinct(), None, 0
+    placed, joined, turn = buckets.join(wanted.select("print", "bits"), "print").withColumn("root", F.col("print")), None, 0
     while True:
-        placed = crowded.join(roots, F.col("print") == F.col("node"))
         # The first centre is the same for a group in all its buckets, the later ones differ.
         place = F.col("print") if turn == 0 else F.xxhash64(F.lit(turn), "print", "band")
-        centres = placed.groupBy("band").agg(F.min(F.struct(place.alias("place"), "print", "bits", "root")).alias("centre"))
-        pairs = placed.join(centres, "band").filter((F.col("root") != F.col("centre.root")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("centre.bits"))) <= MOST_BITS))
-        pairs = pairs.select(F.least("print", "centre.print").alias("a"), F.greatest("print", "centre.print").alias("b")).distinct()
-        new = settled(confirmed(pairs, sets, percent))
-        if new.isEmpty():
+        centres = placed.groupBy("band").agg(
+            F.min(F.struct(place.alias("place"), "print", "bits", "root")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")
+        )
+        # Buckets within one component are done with.
+        placed = settled(placed.join(centres.filter("low < high").select("band", "centre"), "band"))
+        alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("centre.bits"))) <= MOST_BITS
+        pairs = placed.filter((F.col("root") != F.col("centre.root")) & alike).select(
+            F.col("print").alias("a"), F.col("centre.print").alias("b"), F.col("root").alias("x"), F.col("centre.root").alias("y")
+        )
+        linked = settled(confirmed(pairs.distinct(), sets, percent).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+        if linked.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        found = components(links)
-        roots = settled(
-            crowded.select("print").distinct().join(found, F.col("print") == F.col("node"), "left").select(F.col("print").alias("node"), F.coalesce("root", "print").alias("root"))
+        joined = linked if joined is None else joined.unionByName(linked)
+        moved = settled(components(linked).withColumnRenamed("root", "to"))
+        placed = placed.drop("centre").join(moved, F.col("root") == F.col("node"), "left").select(
+            "band", "print", "bits", F.coalesce("to", "root").alias("root")
         )
         turn += 1
 
-    lowest = (
-        marked.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("least"))
-        .join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
-    )
-    least = lowest.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = lowest.select(F.col("print").alias("_print"), "root").join(least, "root").drop("root")
+    lowest = marked.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("least"))
+    if joined is None:
+        named = lowest.select(F.col("print").alias("_print"), F.col("least").alias("component_id"))
+    else:
+        rooted = lowest.join(components(joined), F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("root", "print").alias("root"))
+        least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+        named = rooted.select(F.col("print").alias("_print"), "root").join(least, "root").drop("root")
     component = F.coalesce("component_id", "doc_id")
     return marked.drop("bands", "bits").join(named, F.col("print") == F.col("_print"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
