@@ -32,6 +32,18 @@ def test_exact_rank_matches_brute_force(spark, descending, nulls_first):
         assert got[i] == pytest.approx(w)
 
 
+@pytest.mark.parametrize("partitions", [3, 40])
+def test_exact_rank_matches_the_window_on_many_values(spark, partitions):
+    """Far more distinct values than ranges, with ties and nulls."""
+    df = spark.range(120_000, numPartitions=partitions).selectExpr(
+        "id", "if(id % 50 = 0, null, cast(xxhash64(id div 1.1) % 1000000007 as double) / 1000) as v"
+    )
+    ranked = exact_percent_rank(df, "v", "rk", descending=True, nulls_first=True, ranges=partitions)
+    ranked.createOrReplaceTempView("ranked")
+    wrong = spark.sql("select * from (select rk, percent_rank() over (order by v desc nulls first) as want from ranked) where abs(rk - want) > 1e-12")
+    assert wrong.count() == 0 and spark.table("ranked").count() == 120_000
+
+
 def test_exact_rank_single_row(spark):
     df = spark.createDataFrame([(1, 5.0)], "id long, v double")
     assert exact_percent_rank(df, "v", "rk").collect()[0]["rk"] == 0.0

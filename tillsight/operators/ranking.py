@@ -2,9 +2,9 @@
 
 ``percent_rank()`` over an unpartitioned window moves every row to one task.
 The exact rank here works on the table of distinct values and their counts
-(hot values collapse in the map-side partial aggregate), range-partitions it,
-takes running counts inside each range and adds each range's offset, which
-comes from a table with one row per range.
+(hot values collapse in the map-side partial aggregate), cuts it into ranges at
+borders taken from a quantile sketch, takes running counts inside each range and
+adds each range's offset, which comes from a table with one row per range.
 
 The approximate rank needs one aggregation pass: a quantile sketch of the
 values, then each row's rank is read off the sorted sketch points by a
@@ -21,6 +21,10 @@ def _sort_key(value: Column, descending: bool) -> Column:
     return -value if descending else value
 
 
+def _sort_order(value: Column, descending: bool) -> Column:
+    return value.desc() if descending else value.asc()
+
+
 def exact_percent_rank(
     df: DataFrame,
     value_col: str,
@@ -34,64 +38,37 @@ def exact_percent_rank(
     Equal values tie; NULL values tie with each other and sort first or last
     as asked.  The rank is 0 when n = 1.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value_col)
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"))
-
-    values = counts.filter(v.isNotNull()).withColumn("_key", _sort_key(v, descending))
-    ranged = values.repartitionByRange(ranges, "_key").withColumn("_range", F.spark_partition_id())
-    in_range = Window.partitionBy("_range").orderBy("_key")
-    ranged = ranged.select(
-        value_col,
-        "_range",
-        "_cnt",
-        F.coalesce(
-            F.sum("_cnt").over(in_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before_in_range"),
-    )
-    range_totals = ranged.groupBy("_range").agg(F.sum("_cnt").alias("_range_total"))
+    values = counts.filter(v.isNotNull()).withColumn("_key", _sort_key(v.cast("double"), descending))
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A value's range follows from the value alone, so every branch of the plan
+    # and every rerun of a task agree on it.
+    shares = [i / ranges for i in range(1, ranges)]
+    found = values.agg(F.percentile_approx("_key", shares or [0.5], 10_000)).first()[0] or []
+    borders = sorted(set(found))
+    ranged = values.withColumn("_range", _count_points_below(F.col("_key"), borders))
+    in_range = Window.partitionBy("_range").orderBy(_sort_order(v, descending)).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_before_in_range", F.coalesce(F.sum("_cnt").over(in_range), F.lit(0)))
     # One row per range: a tiny table, so ordering it in one task is fine.
-    offsets = range_totals.select(
-        "_range",
-        F.coalesce(
-            F.sum("_range_total").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.sum("_cnt").alias("_total")).select(
+        F.col("_range").alias("_at"), F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
     )
     totals = counts.agg(
-        F.sum("_cnt").alias("_n"),
-        F.coalesce(F.sum(F.when(v.isNull(), F.col("_cnt"))), F.lit(0)).alias("_n_null"),
-    )
-    nonnull_before = F.col("_offset") + F.col("_before_in_range")
-    if nulls_first:
-        nonnull_before = nonnull_before + F.col("_n_null")
-    ranked_values = (
-        ranged.join(F.broadcast(offsets), "_range")
-        .crossJoin(F.broadcast(totals))
-        .select(value_col, nonnull_before.alias("_before"), "_n")
-    )
-    null_row = (
-        counts.filter(v.isNull())
-        .crossJoin(F.broadcast(totals))
-        .select(
-            value_col,
-            (F.lit(0) if nulls_first else F.col("_n") - F.col("_n_null")).alias("_before"),
-            "_n",
-        )
-    )
-    ranked_values = ranked_values.unionByName(null_row).select(
-        value_col,
-        F.when(F.col("_n") <= 1, F.lit(0.0))
-        .otherwise(F.col("_before") / (F.col("_n") - F.lit(1)))
-        .alias(rank_col),
+        F.sum("_cnt").alias("_n"), F.coalesce(F.sum(F.when(v.isNull(), F.col("_cnt"))), F.lit(0)).alias("_n_null")
     )
-    return df.join(ranked_values, df[value_col].eqNullSafe(ranked_values[value_col]), "left").drop(
-        ranked_values[value_col]
+    before = F.col("_offset") + F.col("_before_in_range") + (F.col("_n_null") if nulls_first else F.lit(0))
+    ranked = ranged.join(F.broadcast(offsets), F.col("_range") == F.col("_at")).crossJoin(F.broadcast(totals))
+    null_row = counts.filter(v.isNull()).crossJoin(F.broadcast(totals))
+    null_before = F.lit(0) if nulls_first else F.col("_n") - F.col("_n_null")
+    ranks = ranked.select(v.alias("_value"), before.alias("_before"), "_n").unionByName(
+        null_row.select(v.alias("_value"), null_before.alias("_before"), "_n")
     )
+    share = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(F.col("_before") / (F.col("_n") - F.lit(1)))
+    ranks = ranks.select("_value", share.alias(rank_col))
+    return df.join(ranks, v.eqNullSafe(F.col("_value")), "left").drop("_value")
 
 
 def _count_points_below(key: Column, points: list) -> Column:
