@@ -1,6 +1,6 @@
 """Sketch-based estimates against exact counts and ranks."""
 
-from conftest import sf_dir
+from row_helpers import sf_dir
 from tillsight.operators import customers, reports
 from tillsight.sources.tables import load_model
 

@@ -7,7 +7,7 @@ from decimal import Decimal, InvalidOperation
 
 import pytest
 
-from conftest import sf_dir
+from row_helpers import sf_dir
 from tillsight.plans import refresh
 from tillsight.sources import feed as feeds
 from tillsight.sources.tables import load_model
@@ -68,7 +68,7 @@ def check(kind, line):
     bad_number = bad_time = False
     for i, (v, r) in enumerate(zip(vals, roles)):
         if r == "id":
-            if not re.fullmatch(r"-?[0-9]{1,18}", v) or not -(2**63) <= int(v) < 2**63:
+            if not re.fullmatch(r"-?[0-9]+", v) or not -(2**63) <= int(v) < 2**63:
                 bad_number = True
             else:
                 out.append(int(v))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from row_helpers import sf_dir
 from tillsight.operators import customers, facts, groups, offers
 from tillsight.sources.tables import load_model
 

@@ -1,6 +1,6 @@
 """The overlap report against the three offer queries, customer by customer."""
 
-from conftest import sf_dir
+from row_helpers import sf_dir
 from tillsight.operators import offers
 from tillsight.sources.tables import load_model
 

@@ -3,7 +3,7 @@ data set and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, sf_dir
+from row_helpers import assert_same_rows, duck_for, sf_dir
 from tillsight.operators import customers, facts, groups, offers, quality, reports
 from tillsight.plans import jobs
 

@@ -3,7 +3,7 @@ results that do not depend on the number of partitions."""
 
 import pytest
 
-from conftest import sf_dir
+from row_helpers import sf_dir
 from tillsight.operators import quality
 from tillsight.plans import jobs
 from tillsight.sources.tables import load_model

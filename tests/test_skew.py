@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from builders import D, model
-from conftest import assert_same_rows, duck_for
+from row_helpers import assert_same_rows, duck_for
 from tillsight.operators import customers, facts, groups
 from tillsight.sources.tables import TABLE_ORDER
 

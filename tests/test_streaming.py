@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from row_helpers import sf_dir
 from tillsight.operators import customers, reports
 from tillsight.plans import refresh
 from tillsight.sources.tables import FEED_LINES_SCHEMA, SCHEMAS, load_model

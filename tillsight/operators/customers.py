@@ -52,7 +52,7 @@ def customer_features_full(m: Model) -> DataFrame:
             micros_between("_first", "_last").alias("_span_micros"),
         )
 
-    return m.memo("customer_features_full", build, persist=True)
+    return m.memo("customer_features_full", build, store=True)
 
 
 def customer_features(m: Model) -> DataFrame:
@@ -214,7 +214,7 @@ def customer_profiles(m: Model) -> DataFrame:
         )
         return joined.withColumn("customer_segment", _segment_number()).select(PROFILE_COLUMNS)
 
-    return m.memo("customer_profiles", build, persist=True)
+    return m.memo("customer_profiles", build, store=True)
 
 
 def segment_summary(m: Model) -> DataFrame:

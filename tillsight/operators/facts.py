@@ -43,7 +43,7 @@ def card_receipts(m: Model) -> DataFrame:
         cards = m.cards.select("customer_card_id", "customer_id")
         return m.receipts.join(cards, "customer_card_id", "inner")
 
-    return m.memo("card_receipts", build, persist=True)
+    return m.memo("card_receipts", build)
 
 
 def priced_lines(m: Model) -> DataFrame:
@@ -66,7 +66,7 @@ def priced_lines(m: Model) -> DataFrame:
         lines = lines.join(prices, ["transaction_store_id", "sku_id"], "inner")
         return lines.select(PRICED_LINE_COLUMNS)
 
-    return m.memo("priced_lines", build, persist=True)
+    return m.memo("priced_lines", build)
 
 
 def purchase_history(m: Model) -> DataFrame:
@@ -86,7 +86,7 @@ def purchase_history(m: Model) -> DataFrame:
             F.sum("sku_summ_paid").cast(SUM_MONEY).alias("group_summ_paid"),
         )
 
-    return m.memo("purchase_history", build, persist=True)
+    return m.memo("purchase_history", build, store=True)
 
 
 def known_group_lines(m: Model) -> DataFrame:
@@ -131,7 +131,7 @@ def purchase_periods_full(m: Model) -> DataFrame:
             F.when(no_discount, F.lit(0)).otherwise(F.col("_min_step")).cast("long").alias("discount_step"),
         )
 
-    return m.memo("purchase_periods_full", build, persist=True)
+    return m.memo("purchase_periods_full", build, store=True)
 
 
 def purchase_periods(m: Model) -> DataFrame:

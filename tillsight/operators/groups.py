@@ -27,7 +27,7 @@ from tillsight.operators.facts import (
     purchase_periods,
     purchase_periods_full,
 )
-from tillsight.sources.tables import SUM_MONEY, Model
+from tillsight.sources.tables import SUM_MONEY, Model, difference
 
 PAIR = ["customer_id", "group_id"]
 
@@ -281,7 +281,7 @@ def group_profiles_full(m: Model) -> DataFrame:
             "paid_total",
         )
 
-    return m.memo("group_profiles_full", build, persist=True)
+    return m.memo("group_profiles_full", build, store=True)
 
 
 def group_profiles(m: Model) -> DataFrame:
@@ -340,7 +340,7 @@ def _windowed_margin(m: Model, rows: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.sum(F.col("group_summ_paid") - F.col("group_cost")).cast(SUM_MONEY).alias("group_margin"),
+            F.sum(difference(F.col("group_summ_paid"), F.col("group_cost"))).cast(SUM_MONEY).alias("group_margin"),
         )
     )
 

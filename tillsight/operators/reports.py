@@ -22,7 +22,7 @@ from tillsight.operators.facts import (
     priced_lines,
     purchase_history,
 )
-from tillsight.sources.tables import SUM_MONEY, Model
+from tillsight.sources.tables import SUM_MONEY, Model, difference
 
 
 def _receipts_with_owner(m: Model) -> DataFrame:
@@ -57,7 +57,7 @@ def group_monthly_sales(m: Model) -> DataFrame:
         paid.alias("paid_amount"),
         cost.alias("cost"),
     )
-    return agg.withColumn("margin", (F.col("paid_amount") - F.col("cost")).cast(SUM_MONEY))
+    return agg.withColumn("margin", difference(F.col("paid_amount"), F.col("cost")))
 
 
 def store_group_margin(m: Model) -> DataFrame:
@@ -74,7 +74,7 @@ def store_group_margin(m: Model) -> DataFrame:
         "group_id",
         "paid_amount",
         "cost",
-        (F.col("paid_amount") - F.col("cost")).cast(SUM_MONEY).alias("margin"),
+        difference(F.col("paid_amount"), F.col("cost")).alias("margin"),
         "discount_amount",
     )
 
@@ -164,32 +164,24 @@ def group_buyers(m: Model) -> DataFrame:
     return agg.join(names, "group_id").select("group_id", "group_name", "buyer_count", "receipt_count", "paid_amount")
 
 
-def _sketch_distinct(rows: DataFrame, keys: list[str], value: str, out: str, exact_below: int = 2000,
-                     rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``value`` per key: a HyperLogLog++ sketch (1% standard
-    error), replaced by the exact count for keys whose estimate is under
-    ``exact_below``; those keys hold few distinct values, so the exact pass
-    stays small."""
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct(value).alias("_exact"))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
-    )
+def _distinct_customers(rows: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Distinct customers per key.  Spark counts them in two steps, first per
+    key and customer, which costs less here than a sketch per key."""
+    return rows.groupBy(*keys).agg(F.count_distinct("customer_id").cast("double").alias(out))
 
 
 def approx_group_buyers(m: Model) -> DataFrame:
-    """Per known group: estimated distinct buyers (exact for small groups)."""
+    """Per known group: distinct buyers, for daily runs over the whole history."""
     h = _known_group_history(m)
-    return _sketch_distinct(h, ["group_id"], "customer_id", "estimated_buyers")
+    return _distinct_customers(h, ["group_id"], "estimated_buyers")
 
 
 def approx_store_daily_customers(m: Model) -> DataFrame:
-    """Per store and day: estimated distinct known-card customers."""
+    """Per store and day: distinct known-card customers."""
     r = _receipts_with_owner(m).filter(F.col("transaction_datetime").isNotNull()).withColumn(
         "sale_date", F.to_date("transaction_datetime")
     )
-    return _sketch_distinct(r, ["transaction_store_id", "sale_date"], "customer_id", "estimated_customers")
+    return _distinct_customers(r, ["transaction_store_id", "sale_date"], "estimated_customers")
 
 
 def approx_check_quantiles_by_store(m: Model, accuracy: int = 10_000) -> DataFrame:

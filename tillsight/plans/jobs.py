@@ -449,7 +449,7 @@ def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily revenue kept current from the receipts table read as a stream."""
     m = load_model(spark, data_dir)
     out = job_dir(spark, "stream-store-revenue")
-    src = streams.read_stream(spark, data_dir, SCHEMAS["receipts"], file_glob="receipts.parquet")
+    src = streams.read_stream(spark, f"{data_dir}/receipts.parquet", SCHEMAS["receipts"])
     return streams.store_daily_revenue_stream(src, m.cards, out, f"{out}/_checkpoint")
 
 
@@ -457,7 +457,7 @@ def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features kept current from the receipts table read as a stream."""
     m = load_model(spark, data_dir)
     out = job_dir(spark, "stream-customer-features")
-    src = streams.read_stream(spark, data_dir, SCHEMAS["receipts"], file_glob="receipts.parquet")
+    src = streams.read_stream(spark, f"{data_dir}/receipts.parquet", SCHEMAS["receipts"])
     return streams.customer_features_stream(src, m.cards, m.analysis_time, out, f"{out}/_checkpoint")
 
 
@@ -465,7 +465,7 @@ def stream_group_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly group sales kept current from receipt lines read as a stream."""
     m = load_model(spark, data_dir)
     out = job_dir(spark, "stream-group-sales")
-    src = streams.read_stream(spark, data_dir, SCHEMAS["receipt_lines"], file_glob="receipt_lines.parquet")
+    src = streams.read_stream(spark, f"{data_dir}/receipt_lines.parquet", SCHEMAS["receipt_lines"])
     return streams.group_monthly_sales_stream(
         src, m.receipts, m.cards, m.products, m.store_prices, out, f"{out}/_checkpoint"
     )
@@ -475,7 +475,7 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts kept current from delivered lines read as a stream."""
     m = load_model(spark, data_dir)
     out = job_dir(spark, "stream-feed")
-    src = streams.read_stream(spark, data_dir, FEED_LINES_SCHEMA, file_glob="feed_lines.parquet")
+    src = streams.read_stream(spark, f"{data_dir}/feed_lines.parquet", FEED_LINES_SCHEMA)
     return streams.feed_load_stream(src, m.receipts, out, f"{out}/_checkpoint")
 
 

@@ -149,7 +149,6 @@ def customer_profiles_after_feed(m: Model, feed_lines: DataFrame, target_dir: st
     current = apply_deliveries(m, feed_lines, target_dir)
     updated = m.with_tables(receipts=current["receipts"], cards=current["cards"])
     customers.customer_profiles(updated).write.mode("overwrite").parquet(f"{target_dir}/customers")
-    updated.release()
     return m.spark.read.parquet(f"{target_dir}/customers")
 
 
@@ -178,7 +177,10 @@ def materialize_derived(m: Model, out_dir: str, resume: bool = False) -> DataFra
     stopped run) rebuilds only tables not yet recorded as finished."""
     spark = m.spark
     progress = f"{out_dir}/_finished"
-    finished = _done_units(spark, progress, "table_name") if resume else set()
+    if not resume:
+        # A new run starts with nothing finished, whatever an earlier one recorded.
+        spark.createDataFrame([], "table_name string").write.mode("overwrite").parquet(progress)
+    finished = _done_units(spark, progress, "table_name")
     frames = _derived_frames(m)
     for name in DERIVED_ORDER:
         if name in finished:
@@ -273,7 +275,6 @@ def offers_run(
         quality.validation_summary(m).write.mode("overwrite").parquet(f"{out_dir}/validation")
     derived_dir = f"{out_dir}/derived"
     materialize_derived(m, derived_dir)
-    m.release()
     s = with_stored_derived(m, derived_dir)
     kinds = {
         "average_check": offers.average_check_offers(

@@ -25,9 +25,10 @@ from tillsight.sources.tables import SCHEMAS
 # Split on tabs that are followed by an even number of quotes, i.e. tabs
 # outside quoted fields.
 _FIELD_SPLIT = '\t(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = r"\A-?[0-9]{1,18}\z"
-_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_TIMESTAMP = r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
+_INTEGER = r"\A-?[0-9]+\z"
+# Money and quantities are stored with ten decimals; longer ones could only be rounded.
+_DECIMAL = r"\A-?[0-9]+(\.[0-9]{1,10})?\z"
+_TIMESTAMP = r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-5][0-9])\z"
 
 # Fields of each file kind, in file order, with their role.
 KINDS = {

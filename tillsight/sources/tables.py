@@ -10,10 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillsight.session import settled
+
 MONEY = T.DecimalType(24, 10)
 PRICE = T.DecimalType(20, 13)
 QUANTITY = T.DecimalType(17, 10)
@@ -101,6 +102,13 @@ FEED_LINES_SCHEMA = T.StructType(
 )
 
 
+def difference(a: Column, b: Column) -> Column:
+    """Exact difference of two money sums: decimals of full precision would
+    lose their last digit in a subtraction."""
+    narrow = T.DecimalType(28, 10)
+    return (a.cast(narrow) - b.cast(narrow)).cast(SUM_MONEY)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in declared order, cast to declared types."""
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -125,6 +133,7 @@ class Model:
     receipt_lines: DataFrame
     as_of: DataFrame
     _cache: dict = field(default_factory=dict, compare=False, repr=False)
+    _unstored: set = field(default_factory=set, compare=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -144,47 +153,25 @@ class Model:
 
     def with_tables(self, **tables: DataFrame) -> "Model":
         """A copy with some tables replaced (derived caches are not carried over)."""
-        return replace(self, _cache={}, **tables)
+        return replace(self, _cache={}, _unstored=set(), **tables)
 
-    def memo(self, key, build, persist: bool = False):
+    def memo(self, key, build, store: bool = False):
         """Reuse one DataFrame object per derived table within this bundle.
 
-        With ``persist=True`` the table is kept (memory, spilling to disk,
-        unserialized) on first use, so the many branches of one plan that read
-        it scan it once instead of recomputing its joins; lost blocks are
-        recomputed from lineage.  Spark cannot share such branches by itself, since each
-        prunes different columns.
+        With ``store=True`` the second branch that asks for the table gets a
+        copy stored in the shared folder, and so do all later ones: Spark can't
+        share such branches by itself, since each prunes different columns.  A
+        table that is read once is never stored.
         """
         if key not in self._cache:
-            df = build()
-            if persist:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-            self._cache[key] = df
+            self._cache[key] = build()
+            if store:
+                self._unstored.add(key)
+        elif key in self._unstored:
+            self._unstored.discard(key)
+            self._cache[key] = settled(self._cache[key])
         return self._cache[key]
 
-    def release(self) -> None:
-        """Drop the kept intermediates of this bundle."""
-        for df in self._cache.values():
-            df.unpersist()
-        self._cache.clear()
-
-
-# Tables that grow with customers and receipts; their scans drive parallelism.
-FACT_TABLES = {"receipts", "receipt_lines", "cards", "people"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session's
-    default parallelism (a file of one large row group is read by one task)
-    evenly over all cores.  A scan already split that finely is returned as
-    it is, so at scale this adds no shuffle.  Round-robin (not by key) keeps
-    a customer with a huge share of rows spread, so aggregates still combine
-    map-side."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
 
 def load_model(spark: SparkSession, data_dir: str, strict: bool = False) -> Model:
     """Read the eight tables stored as Parquet under ``data_dir``.  With
@@ -192,8 +179,7 @@ def load_model(spark: SparkSession, data_dir: str, strict: bool = False) -> Mode
     (see ``tillsight.operators.quality``)."""
     tables = {}
     for name in TABLE_ORDER:
-        df = read_table(spark, data_dir, name)
-        tables[name] = spread(df) if name in FACT_TABLES else df
+        tables[name] = read_table(spark, data_dir, name)
     model = Model(**tables)
     if strict:
         from tillsight.operators.quality import strict_load

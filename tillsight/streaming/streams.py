@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.exprs import days_between, month_start, safe_div
 from tillsight.sources import feed as feeds
-from tillsight.sources.tables import SCHEMAS, SUM_MONEY
+from tillsight.sources.tables import SCHEMAS, SUM_MONEY, difference
 from tillsight.streaming import sinks
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int = 1,
-                file_glob: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source_dir)
+def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stored table as a stream: one Parquet file or a folder of them."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _run(agg: DataFrame, sink, checkpoint_dir: str, output_mode: str = "update") -> None:
@@ -166,7 +166,7 @@ def group_monthly_sales_stream(lines_stream: DataFrame, receipts: DataFrame, car
             F.col("_list").cast(SUM_MONEY).alias("list_amount"),
             paid.alias("paid_amount"),
             cost.alias("cost"),
-            (paid - cost).cast(SUM_MONEY).alias("margin"),
+            difference(paid, cost).alias("margin"),
         )
         sinks.upsert(spark, f"{out_dir}/group_monthly_sales", fresh, MONTH_KEYS, epoch_id)
 
