@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             break
         joined = linked if joined is None else joined.unionByName(linked)
         moved = settled(components(linked).withColumnRenamed("root", "to"))
-        placed = placed.drop("centre").join(moved, F.col("root") == F.col("node"), "left").select(
+        # A centre has met all of its bucket and leaves it.
+        placed = placed.filter(F.col("print") != F.col("centre.print")).drop("centre").join(moved, F.col("root") == F.col("node"), "left").select(
             "band", "print", "bits", F.coalesce("to", "root").alias("root")
         )
         turn += 1
