@@ -27,7 +27,8 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # Spark takes a plain path of a stream for a folder; a pattern matches either.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(agg: DataFrame, sink, checkpoint_dir: str, output_mode: str = "update") -> None:
