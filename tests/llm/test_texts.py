@@ -81,6 +81,32 @@ def test_near_duplicates_match_all_pairs(spark, texts, n):
     }
 
 
+def test_near_duplicates_lose_no_link_in_a_crowd_of_alike_texts(spark):
+    """Invented variants of one text: most pairs fall just short of the limit, a few reach it."""
+    rnd = random.Random(8)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for _ in range(90):
+        line = list(base)
+        for at in rnd.sample(range(120), rnd.choice([2, 6, 9, 12])):
+            line[at] = f"x{rnd.randrange(10**6)}"
+        texts.append(" ".join(line))
+    sets = [{tuple(t.split()[i : i + 2]) for i in range(119)} for t in texts]
+    links = [(i, j) for i in range(90) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    root = list(range(90))
+    for _ in texts:
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    got = near.near_duplicates(documents(spark, texts), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
+
+
+def test_near_duplicates_tell_texts_of_a_repeated_doc_id_apart(spark):
+    one, other = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(50))
+    rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, "something else")]
+    got = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

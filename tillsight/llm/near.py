@@ -8,8 +8,10 @@ of bins share a bucket.
 
 A bucket of n documents yields the n - 1 pairs with one centre, not all pairs.
 Each pair is confirmed on the full shingle sets.  Buckets that still hold
-documents of different components then get other centres, until a round links
-nothing more.
+documents of different components then get other centres, twice as many in each
+round.  A centre has met its whole bucket and leaves it, and a bucket within one
+component is done with, so the rounds end when no link can be left.  No pair is
+tested twice.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import MIX, by_size, mixed, word_hashes
@@ -51,6 +53,11 @@ def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     return sets
 
 
+def prints(sets: list[np.ndarray]) -> list[int]:
+    """A hash of each whole set."""
+    return [int(mixed(np.add.reduce(mixed(s), keepdims=True) + np.uint64(len(s)))[0].view(np.int64)) for s in sets]
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of ``BINS`` values for each set, which must not be empty."""
     found = np.full((len(sets), BINS), -1, np.int64)
@@ -84,12 +91,11 @@ def sketches(docs: DataFrame, n: int) -> DataFrame:
             for i in range(ROWS):
                 keys = mixed(keys * MIX + values[:, i : BANDS * ROWS : ROWS])
             one = (mixed(values[:, :64] + np.arange(64, dtype=np.uint64)) & np.uint64(1)) << np.arange(64, dtype=np.uint64)
-            prints = [int(mixed(np.add.reduce(mixed(s), keepdims=True) + np.uint64(len(s)))[0].view(np.int64)) for s in full]
             bits, keys = one.sum(axis=1, dtype=np.uint64).view(np.int64).tolist(), list(keys.view(np.int64))
             there = [len(s) > 0 for s in sets]
             spread = lambda values: [next(v) if x else None for v in [iter(values)] for x in there]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(spread(prints), pa.int64()),
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(spread(prints(full)), pa.int64()),
                  pa.array(spread(bits), pa.int64()), pa.array(spread(keys), pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "print", "bits", "bands"],
             )
@@ -98,12 +104,14 @@ def sketches(docs: DataFrame, n: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """print and shingles of the documents whose ids are ``wanted``."""
+    """print and shingles of the ``wanted`` sets (doc_id, print).  Where rows
+    repeat a doc_id, the print tells which of their texts is meant."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_size(batches, "text", 2_000_000):
             sets = shingle_sets(part.column("text").to_pylist(), n)
-            yield pa.RecordBatch.from_arrays([part.column("print"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["print", "shingles"])
+            meant = [(p, s.view(np.int64)) for p, s, own in zip(part.column("print").to_pylist(), sets, prints(sets)) if p == own]
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in meant], pa.int64()), pa.array([s for _, s in meant], pa.list_(pa.int64()))], ["print", "shingles"])
 
     named = docs.select("doc_id", "text").join(wanted.select(F.col("doc_id").alias("_id"), "print"), F.col("doc_id") == F.col("_id"))
     return named.select("print", "text").mapInArrow(shingle, "print long, shingles array<long>")
@@ -158,33 +166,45 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     their texts like any others."""
     marked = settled(sketches(docs, n))
     # Equal sets are one node, however many documents have them.
-    nodes = marked.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    nodes = marked.filter("print is not null").groupBy("print").agg(
+        F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("n_shingles").alias("size")
+    )
     buckets = settled(crowded_buckets(marked))
     wanted = settled(nodes.join(buckets.select("print").distinct(), "print"))
     sets = settled(full_sets(docs, wanted, n).dropDuplicates(["print"]))
 
-    placed, joined, turn = buckets.join(wanted.select("print", "bits"), "print").withColumn("root", F.col("print")), None, 0
+    placed = buckets.join(wanted.select("print", "bits", "size"), "print").withColumn("root", F.col("print"))
+    joined, tested, turn = None, None, 0
     while True:
-        # The first centre is the same for a group in all its buckets, the later ones differ.
+        # The smallest print comes first: a group has the same centre in all its buckets.
         place = F.col("print") if turn == 0 else F.xxhash64(F.lit(turn), "print", "band")
-        centres = placed.groupBy("band").agg(
-            F.min(F.struct(place.alias("place"), "print", "bits", "root")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")
+        slot = F.pmod(F.xxhash64("print", F.lit(turn)), F.lit(1 if turn == 0 else 2 << turn))
+        centres = placed.groupBy("band", slot.alias("slot")).agg(
+            F.min(F.struct(place.alias("place"), "print", "bits", "size", "root")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")
         )
         # Buckets within one component are done with.
-        placed = settled(placed.join(centres.filter("low < high").select("band", "centre"), "band"))
-        alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("centre.bits"))) <= MOST_BITS
-        pairs = placed.filter((F.col("root") != F.col("centre.root")) & alike).select(
-            F.col("print").alias("a"), F.col("centre.print").alias("b"), F.col("root").alias("x"), F.col("centre.root").alias("y")
-        )
-        linked = settled(confirmed(pairs.distinct(), sets, percent).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
-        if linked.isEmpty():
+        chosen = centres.groupBy("band").agg(F.collect_list("centre").alias("centres"), F.min("low").alias("low"), F.max("high").alias("high"))
+        placed = settled(placed.join(chosen.filter("low < high").select("band", "centres"), "band"))
+        if placed.isEmpty():
             break
-        joined = linked if joined is None else joined.unionByName(linked)
-        moved = settled(components(linked).withColumnRenamed("root", "to"))
-        # A centre has met all of its bucket and leaves it.
-        placed = placed.filter(F.col("print") != F.col("centre.print")).drop("centre").join(moved, F.col("root") == F.col("node"), "left").select(
-            "band", "print", "bits", F.coalesce("to", "root").alias("root")
+
+        def may_link(centre: Column) -> Column:
+            alike = F.bit_count(F.col("bits").bitwiseXOR(centre["bits"])) <= MOST_BITS
+            sized = 100 * F.least("size", centre["size"]) >= percent * F.greatest("size", centre["size"])
+            return (F.col("root") != centre["root"]) & alike & sized
+
+        pairs = placed.select("print", "root", F.explode(F.filter("centres", may_link)).alias("centre")).select(
+            F.least("print", "centre.print").alias("a"), F.greatest("print", "centre.print").alias("b"),
+            F.least("root", "centre.root").alias("x"), F.greatest("root", "centre.root").alias("y"),
         )
+        new = settled(pairs.distinct() if tested is None else pairs.distinct().join(tested, ["a", "b"], "left_anti"))
+        tested = new.select("a", "b") if tested is None else tested.unionByName(new.select("a", "b"))
+        linked = settled(confirmed(new, sets, percent).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+        placed = placed.filter(~F.exists("centres", lambda c: c["print"] == F.col("print"))).drop("centres")
+        if not linked.isEmpty():
+            joined = linked if joined is None else joined.unionByName(linked)
+            moved = settled(components(linked).withColumnRenamed("root", "to"))
+            placed = placed.join(moved, F.col("root") == F.col("node"), "left").select("band", "print", "bits", "size", F.coalesce("to", "root").alias("root"))
         turn += 1
 
     lowest = marked.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("least"))
