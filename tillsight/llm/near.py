@@ -8,7 +8,7 @@ of bins share a bucket.
 
 A bucket of n documents yields the n - 1 pairs with one centre, not all pairs.
 Each pair is confirmed on the full shingle sets.  Buckets that still hold
-documents of different components then get other centres, twice as many in each
+documents of different components then get more centres, up to 64 in each
 round.  A centre has met its whole bucket and leaves it, and a bucket within one
 component is done with, so the rounds end when no link can be left.  No pair is
 tested twice.
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     while True:
         # The smallest print comes first: a group has the same centre in all its buckets.
         place = F.col("print") if turn == 0 else F.xxhash64(F.lit(turn), "print", "band")
-        slot = F.pmod(F.xxhash64("print", F.lit(turn)), F.lit(1 if turn == 0 else 2 << turn))
+        slot = F.pmod(F.xxhash64("print", F.lit(turn)), F.lit(min(8**turn, 64)))
         centres = placed.groupBy("band", slot.alias("slot")).agg(
             F.min(F.struct(place.alias("place"), "print", "bits", "size", "root")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")
         )
@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         )
         new = settled(pairs.distinct() if tested is None else pairs.distinct().join(tested, ["a", "b"], "left_anti"))
         tested = new.select("a", "b") if tested is None else tested.unionByName(new.select("a", "b"))
-        linked = settled(confirmed(new, sets, percent).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+        linked = new if new.isEmpty() else settled(confirmed(new, sets, percent).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
         placed = placed.filter(~F.exists("centres", lambda c: c["print"] == F.col("print"))).drop("centres")
         if not linked.isEmpty():
             joined = linked if joined is None else joined.unionByName(linked)
