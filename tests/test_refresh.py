@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from row_helpers import sf_dir
 from tillsight.operators import customers, facts, groups, offers
-from tillsight.plans import refresh
+from tillsight.plans import jobs, refresh
 from tillsight.sources.tables import load_model
 
 
@@ -47,3 +47,11 @@ def test_offers_run_equals_each_kind(spark):
     assert run.filter(F.col("offer_type") == "cross_sell").count() > 0
     with pytest.raises(ValueError):
         refresh.offers_run(m, out, method=5)
+
+
+def test_offers_run_by_count_has_the_terms_of_its_own_query(spark):
+    data = sf_dir("sf0.001")
+    run = refresh.offers_run(load_model(spark, data), tempfile.mkdtemp(prefix="tillsight-offers-"), method=2)
+    alone = jobs.average_check_offers_by_count(spark, data)
+    got = run.filter(F.col("offer_type") == "average_check").select([c for c in alone.columns if c in run.columns])
+    assert _rows(got) == _rows(alone.select(got.columns))

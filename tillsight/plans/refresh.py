@@ -247,14 +247,17 @@ def _as_offer_rows(df: DataFrame, offer_type: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Factor and limits (churn, discount share, margin share) of the average-check offers for each target method.
+CHECK_TERMS = {1: (1.5, 4, 61, 25), 2: (1.15, 3, 70, 30)}
+
+
 def offers_run(
     m: Model,
     out_dir: str,
     method: int = 1,
     period=("2021-02-05", "2022-04-21"),
     n: int = 100,
-    factor: float = 1.5,
-    check_limits=(4, 61, 25),
+    check_terms=None,
     visits=("2022-09-01", "2022-09-30", 3),
     visit_limits=(1500, 99, 15),
     cross_sell=(3, 1500, 1, 150, 150),
@@ -265,8 +268,9 @@ def offers_run(
 
     ``strict=True`` rejects the run when any load rule is broken; otherwise
     the validation summary is stored beside the offers for review.
+    ``check_terms`` replaces the method's entry in ``CHECK_TERMS``.
     """
-    if method not in (1, 2):
+    if method not in CHECK_TERMS:
         raise ValueError(f"unknown target method {method!r}; use 1 (period) or 2 (count)")
     spark = m.spark
     if strict:
@@ -278,7 +282,7 @@ def offers_run(
     s = with_stored_derived(m, derived_dir)
     kinds = {
         "average_check": offers.average_check_offers(
-            s, method, period[0], period[1], n, factor, *check_limits
+            s, method, period[0], period[1], n, *(check_terms or CHECK_TERMS[method])
         ),
         "visits": offers.visit_offers(s, visits[0], visits[1], visits[2], *visit_limits),
         "cross_sell": offers.cross_sell_offers(s, *cross_sell),
