@@ -100,6 +100,13 @@ def test_near_duplicates_lose_no_link_in_a_crowd_of_alike_texts(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
 
 
+def test_near_copies_are_found_among_texts_that_quote_one_passage(spark):
+    passage = " ".join(f"q{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"w{i // 2}_{j}" for j in range(20)) + f" x{i}" for i in range(80)]
+    got = near.near_duplicates(documents(spark, texts), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(80)}
+
+
 def test_near_duplicates_tell_texts_of_a_repeated_doc_id_apart(spark):
     one, other = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(50))
     rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, "something else")]

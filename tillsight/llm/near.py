@@ -7,11 +7,13 @@ documents keep the right collision rates.  Documents that agree in a whole band
 of bins share a bucket.
 
 A bucket of n documents yields the n - 1 pairs with one centre, not all pairs.
-Each pair is confirmed on the full shingle sets.  Buckets that still hold
-documents of different components then get more centres, up to 64 in each
-round.  A centre has met its whole bucket and leaves it, and a bucket within one
-component is done with, so the rounds end when no link can be left.  No pair is
-tested twice.
+Each pair is confirmed on the full shingle sets.  A bucket that still holds
+documents of different components mostly gathers those that quote a common
+passage, without being near copies.  Its documents are filed once more, under
+their rarest shingles, which near copies share and mere quotes don't.  These
+smaller buckets get up to 512 centres in each round.  A centre has met its whole
+bucket and leaves it, and a bucket within one component is done with, so the
+rounds end when no link can be left.  No pair is tested twice.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ BANDS, ROWS = 56, 6
 BINS = 337  # a prime over BANDS * ROWS, so that a probe with any step visits every bin
 # Of 64 signature bits, two sets with similarity 0.8 differ in 6.4 on average and in over 22 once in ten million pairs.
 MOST_BITS = 22
+# Shingles are counted by this many hash slots, which tells common ones from rare ones at any corpus size.
+SLOTS = 1 << 18
 _PROBE = mixed(np.arange(1, BINS + 1, dtype=np.uint64))
 _FIRST, _STEP = (_PROBE % np.uint64(BINS)).astype(np.int64), (_PROBE >> np.uint64(32)).astype(np.int64) % (BINS - 1) + 1
 
@@ -155,6 +159,49 @@ def crowded_buckets(marked: DataFrame) -> DataFrame:
     return filed.groupBy("part").applyInPandas(crowded, "band long, print long")
 
 
+def slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` fall into each of ``SLOTS`` hash slots."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            found += np.bincount(batch.column("shingles").flatten().to_numpy() & (SLOTS - 1), minlength=SLOTS)
+        filled = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(found[filled])], ["slot", "n"])
+
+    total = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.float32)
+    counts[total["slot"].to_numpy()] = total["n"].to_numpy()
+    return counts
+
+
+def by_rare_shingles(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """File the documents of buckets with several components under their rarest
+    shingles, as ``band``.
+
+    Take two sets that share ``percent`` of their union, and the rarest shingle
+    that they share.  All other shared ones come after it, so it stands among
+    the first of both.  ``place`` tells how many shingles stand before it."""
+    several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    left = placed.join(several, "band", "left_semi").groupBy("print").agg(*[F.first(c).alias(c) for c in ("bits", "size", "root")])
+    open_sets = settled(left.join(sets, "print"))
+    counts = slot_counts(open_sets)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for shingles in batch.column("shingles"):
+                s = shingles.values.to_numpy()
+                reach = len(s) + 1 + -percent * len(s) // 100
+                bands.append(s[np.lexsort((s, counts[s & (SLOTS - 1)]))[:reach]])
+                places.append(np.arange(reach))
+            row = np.repeat(np.arange(batch.num_rows), [len(b) for b in bands[1:]])
+            own = [batch.column(c).take(pa.array(row)) for c in ("print", "bits", "size", "root")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(bands)), *own, pa.array(np.concatenate(places))], ["band", "print", "bits", "size", "root", "place"])
+
+    return open_sets.mapInArrow(file, "band long, print long, bits long, size long, root long, place long")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One row (doc_id, n_shingles, component_id, kept) per row of ``docs``
     (doc_id, text).
@@ -173,25 +220,30 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     wanted = settled(nodes.join(buckets.select("print").distinct(), "print"))
     sets = settled(full_sets(docs, wanted, n).dropDuplicates(["print"]))
 
-    placed = buckets.join(wanted.select("print", "bits", "size"), "print").withColumn("root", F.col("print"))
+    placed = buckets.join(wanted.select("print", "bits", "size"), "print").withColumns({"root": F.col("print"), "place": F.lit(0).cast("long")})
     joined, tested, turn = None, None, 0
     while True:
-        # The smallest print comes first: a group has the same centre in all its buckets.
-        place = F.col("print") if turn == 0 else F.xxhash64(F.lit(turn), "print", "band")
-        slot = F.pmod(F.xxhash64("print", F.lit(turn)), F.lit(min(8**turn, 64)))
+        slot = F.pmod(F.xxhash64("print", F.lit(turn)), F.lit(min(8**turn, 256)))
+        # A large component has a low root, its least print.  Those with the highest root come first, so that a few
+        # outsiders meet the large component, not the other way round.
+        entry = F.struct("root", "print", "bits", "size", "place")
+        # In each pair the smaller set leads.  So a bucket is also done with once all that can lead have been centres.
+        leads = (100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size")
         centres = placed.groupBy("band", slot.alias("slot")).agg(
-            F.min(F.struct(place.alias("place"), "print", "bits", "size", "root")).alias("centre"), F.min("root").alias("low"), F.max("root").alias("high")
+            F.array(F.max(entry), F.max(F.when(leads, entry))).alias("centres"), F.min("root").alias("low"), F.max("root").alias("high")
+        )
+        chosen = centres.groupBy("band").agg(
+            F.flatten(F.collect_list("centres")).alias("centres"), F.bool_or(F.col("centres")[1].isNotNull()).alias("led"), F.min("low").alias("low"), F.max("high").alias("high")
         )
-        # Buckets within one component are done with.
-        chosen = centres.groupBy("band").agg(F.collect_list("centre").alias("centres"), F.min("low").alias("low"), F.max("high").alias("high"))
-        placed = settled(placed.join(chosen.filter("low < high").select("band", "centres"), "band"))
-        if placed.isEmpty():
+        chosen = settled(chosen.filter("led and low < high").select("band", F.array_distinct(F.array_compact("centres")).alias("centres")))
+        if chosen.isEmpty():
             break
+        placed = placed.join(chosen, "band")
 
         def may_link(centre: Column) -> Column:
             alike = F.bit_count(F.col("bits").bitwiseXOR(centre["bits"])) <= MOST_BITS
-            sized = 100 * F.least("size", centre["size"]) >= percent * F.greatest("size", centre["size"])
-            return (F.col("root") != centre["root"]) & alike & sized
+            most = F.least(F.col("size") - F.col("place"), centre["size"] - centre["place"])  # shingles in common
+            return (F.col("root") != centre["root"]) & alike & ((100 + percent) * most >= percent * (F.col("size") + centre["size"]))
 
         pairs = placed.select("print", "root", F.explode(F.filter("centres", may_link)).alias("centre")).select(
             F.least("print", "centre.print").alias("a"), F.greatest("print", "centre.print").alias("b"),
@@ -204,7 +256,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         if not linked.isEmpty():
             joined = linked if joined is None else joined.unionByName(linked)
             moved = settled(components(linked).withColumnRenamed("root", "to"))
-            placed = placed.join(moved, F.col("root") == F.col("node"), "left").select("band", "print", "bits", "size", F.coalesce("to", "root").alias("root"))
+            placed = placed.join(moved, F.col("root") == F.col("node"), "left").select("band", "print", "bits", "size", F.coalesce("to", "root").alias("root"), "place")
+        if turn == 0:
+            placed = by_rare_shingles(placed, sets, percent)
+        placed = settled(placed)
         turn += 1
 
     lowest = marked.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("least"))
