@@ -27,19 +27,32 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``key``, a hash of the whole row.  A doc_id can be missing
+    or stand for several texts, so it doesn't tell documents apart."""
+    return docs.select(*COLUMNS, F.xxhash64(*[F.col(c).isNull() for c in COLUMNS], *COLUMNS).alias("key"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: four fifths of the
-    five-word shingles in common.  Of rows that repeat a doc_id one stays."""
-    kept = near.near_duplicates(docs, n=5, percent=80).filter("kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    five-word shingles in common.  The one with the lowest doc_id stays, or one
+    without a doc_id if the group has no other.  Equal rows are one document."""
+    rows = keyed(docs)
+    groups = near.near_duplicates(rows.select(F.col("key").alias("doc_id"), "text"), n=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(rows.select("key", "doc_id").distinct(), "key")
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))
+    kept = members.groupBy("component_id").agg(lowest.alias("first")).select("first.key")
+    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select(*COLUMNS)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 100 bytes and more that an earlier document has, too.
-    Documents of which nothing is left go."""
-    cut = repeats.remove_repeats(docs, 100, whole_characters=True)
+    Documents without a doc_id come last.  Documents of which nothing is left
+    go."""
+    placed = docs.withColumn("place", F.coalesce("doc_id", F.lit(2**63 - 1)))
+    cut = repeats.remove_repeats(placed.select(F.col("place").alias("doc_id"), "text"), 100, whole_characters=True)
     texts = cut.select("key", F.col("kept").cast("string").alias("text")).filter("text <> ''").dropDuplicates(["key"])
-    beside = docs.select("doc_id", "lang", "source", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("key"))
+    beside = placed.select("doc_id", "lang", "source", F.xxhash64("place", F.coalesce("text", F.lit(""))).alias("key"))
     return beside.join(texts, "key").withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
@@ -47,11 +60,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Mix the sources.  A source weighs its size to the power 0.7, so that
     large ones don't drown small ones; the mix is as long as its input and takes
     no document more than three times.  A document has a row for each time."""
-    sized = settled(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    rows = keyed(docs)
+    sized = settled(rows.select(F.col("key").alias("doc_id"), "source", mixing.word_count("text").alias("size")))
     weights = sized.groupBy("source").agg(F.pow(F.sum("size"), F.lit(0.7)).alias("weight"))
-    times = mixing.mix(sized, weights).groupBy("doc_id").agg(F.max(F.size("copies")).alias("_times"))
-    taken = docs.select(*COLUMNS).join(times, "doc_id").filter("_times > 0")
-    return taken.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*COLUMNS)
+    # Equal rows have one key; each has its own times, which add up.
+    times = mixing.mix(sized, weights).groupBy(F.col("doc_id").alias("key")).agg(F.sum(F.size("copies")).cast("int").alias("times"))
+    taken = rows.dropDuplicates(["key"]).join(times.filter("times > 0"), "key")
+    return taken.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The whole pipeline on a small corpus."""
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 
@@ -26,3 +27,31 @@ def test_empty_corpus(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def corpus(spark, rows):
+    return spark.createDataFrame([(i, t, "en", s, len(t)) for i, t, s in rows], "doc_id long, text string, lang string, source string, n_chars long")
+
+
+def test_missing_and_repeated_doc_ids_lose_no_text(spark):
+    """Invented texts: under no doc_id, under one doc_id and under their own."""
+    texts = [" ".join(f"w{n}x{i}" for i in range(40)) for n in range(30)]
+    ids = [None] * 10 + [7] * 10 + list(range(100, 110))
+    copies = [(7, texts[25] + " end", "web"), (None, texts[26] + " end", "web"), (None, texts[0], "web")]
+    docs = corpus(spark, [(i, t, "web") for i, t in zip(ids, texts)] + copies)
+    single = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    want = [(i, t) for i, t in zip(ids, texts) if t != texts[25]] + [(7, texts[25] + " end")]
+    assert Counter((r.doc_id, r.text) for r in single) == Counter(want)
+
+    passage = " ".join(f"p{i}" for i in range(60))
+    opened = corpus(spark, [(i, f"{passage} {t}", "web") for i, t in zip(ids[:20], texts)])
+    cut = corpus_pipeline.without_repeats(spark, opened, "").collect()
+    assert Counter(r.doc_id for r in cut) == {None: 10, 7: 10}
+    assert sum(passage in r.text for r in cut) == 1
+    # First words begin alike, so the start of one can go with the passage.
+    assert all(any(t.split(" ", 1)[1] in r.text for r in cut) for t in texts[:20])
+
+    # A single source is taken whole, each row once.
+    rows = [(i, t, "web") for i, t in zip(ids, texts)] + [(None, "same rest", "web")] * 2
+    mixed = corpus_pipeline.mixed_sources(spark, corpus(spark, rows), "").collect()
+    assert Counter((r.doc_id, r.text) for r in mixed) == Counter((i, t) for i, t, _ in rows)

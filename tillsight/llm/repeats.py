@@ -82,17 +82,18 @@ def anchors(text: np.ndarray, length: int) -> np.ndarray:
 
 def repeated_windows(strips: np.ndarray, length: int) -> np.ndarray:
     """For each strip and window start in it whether the same window also
-    starts earlier (smaller doc, or same doc and smaller start) in another
-    strip, by column-wise insertion from the right."""
+    starts earlier (in the order of doc, key and start) in another strip, by
+    column-wise insertion from the right."""
     count, columns, starts = len(strips), strips["text"].shape[1], length - GRAM + 1
     repeated = np.zeros((starts, count), bool)
     if count < 2:
         return repeated.T
     text = np.ascontiguousarray(strips["text"].T)
-    by_place = np.lexsort((strips["at"], strips["doc"]))
-    moved = np.diff(strips["doc"][by_place], prepend=strips["doc"][by_place[0]]) != 0
+    by_place, moved = np.lexsort((strips["at"], strips["key"], strips["doc"])), np.zeros(count, bool)
+    for name in ("doc", "key", "at"):
+        moved |= np.diff(strips[name][by_place], prepend=strips[name][by_place[0]]) != 0
     rank = np.empty(count, np.int64)
-    rank[by_place] = np.cumsum(moved | (np.diff(strips["at"][by_place], prepend=strips["at"][by_place[0]]) != 0))
+    rank[by_place] = np.cumsum(moved)
     first, last = strips["first"].astype(np.int16), strips["last"].astype(np.int16)
     order, common = np.arange(count), np.full(count, 0, np.uint8)
     common[1:] = length
@@ -168,7 +169,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     of ``length`` bytes that covers it also starts earlier, in a document with a
     smaller doc_id or before in the same one; texts are judged as they came in.
     ``key`` is a hash of doc_id and text.  Rows that repeat both are the same
-    document and get the same answer.  With ``whole_characters`` a character
+    document and get the same answer; different texts of one doc_id come in the
+    order of their keys.  A doc_id must not be null.  With ``whole_characters`` a character
     stays if any of its bytes does, so that what is kept is text again.
     ``length`` must be from twice GRAM to 128."""
     if not 2 * GRAM <= length <= 128:
