@@ -59,14 +59,14 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mix the sources.  A source weighs its size to the power 0.7, so that
     large ones don't drown small ones; the mix is as long as its input and takes
-    no document more than three times.  A document has a row for each time."""
+    no document more than three times.  A document has a row for each time, and
+    rows are in the order of the mix, so that any stretch of it is mixed."""
     rows = keyed(docs)
     sized = settled(rows.select(F.col("key").alias("doc_id"), "source", mixing.word_count("text").alias("size")))
     weights = sized.groupBy("source").agg(F.pow(F.sum("size"), F.lit(0.7)).alias("weight"))
-    # Equal rows have one key; each has its own times, which add up.
-    times = mixing.mix(sized, weights).groupBy(F.col("doc_id").alias("key")).agg(F.sum(F.size("copies")).cast("int").alias("times"))
-    taken = rows.dropDuplicates(["key"]).join(times.filter("times > 0"), "key")
-    return taken.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS)
+    # Equal rows have one key; each of them has its own copies in the queue.
+    texts = rows.dropDuplicates(["key"]).select(F.col("key").alias("doc_id"), F.struct(*COLUMNS).alias("row"))
+    return mixing.queue_order(mixing.mix(sized, weights), texts).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

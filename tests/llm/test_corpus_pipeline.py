@@ -55,3 +55,11 @@ def test_missing_and_repeated_doc_ids_lose_no_text(spark):
     rows = [(i, t, "web") for i, t in zip(ids, texts)] + [(None, "same rest", "web")] * 2
     mixed = corpus_pipeline.mixed_sources(spark, corpus(spark, rows), "").collect()
     assert Counter((r.doc_id, r.text) for r in mixed) == Counter((i, t) for i, t, _ in rows)
+
+
+def test_sources_are_mixed_all_along(spark):
+    docs = corpus(spark, [(i, f"ten words a b c d e f g {i}", "ab"[i % 2]) for i in range(400)])
+    ahead = 0
+    for row in corpus_pipeline.mixed_sources(spark, docs, "").collect():
+        ahead += 1 if row.source == "a" else -1
+        assert abs(ahead) <= 2

@@ -92,10 +92,12 @@ def mix(docs: DataFrame, weights: DataFrame, repeats: int = 3, budget: float | N
     )
 
 
-def queue_order(mixed: DataFrame) -> DataFrame:
+def queue_order(mixed: DataFrame, beside: DataFrame | None = None) -> DataFrame:
     """The mix as a sequence: one row (doc_id, source, finish, words) for each
-    copy taken, range-sorted by virtual finish time."""
-    return mixed.select("doc_id", "source", F.inline("copies")).orderBy("finish", "doc_id")
+    copy taken, range-sorted by virtual finish time.  The columns of ``beside``,
+    which has one row per doc_id, are appended."""
+    copies = mixed.select("doc_id", "source", F.inline("copies"))
+    return (copies if beside is None else copies.join(beside, "doc_id")).orderBy("finish", "doc_id")
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
