@@ -57,6 +57,14 @@ def test_repeats_can_keep_characters_whole(spark):
     assert all(bytes(r.kept).decode() is not None for r in got)
 
 
+@pytest.mark.parametrize("run", [b" ", b"- ", b"ha ha, "])
+def test_a_long_run_has_few_anchors(run):
+    text = np.frombuffer(b"start " + run * (300_000 // len(run)) + b" end", np.uint8)
+    found, spans = repeats.anchors(text, 100)
+    assert len(found) < 200
+    assert sum(spans["end"] - spans["start"]) > 299_000
+
+
 def test_repeats_of_a_repeated_row(spark):
     rows = spark.createDataFrame([(1, "x y z " * 40)] * 2, "doc_id long, text string")
     assert len({bytes(r.kept) for r in repeats.remove_repeats(rows).collect()}) == 1

@@ -9,9 +9,10 @@ neighbours share as many bytes as a passage is long, it repeats.
 Documents are too long for a round per byte, so they are cut into short strips
 that line up wherever they repeat: every window of passage length is anchored at
 the smallest hashed k-gram in it, equal windows are anchored alike, and a strip
-is the text around one anchor.  Anchors found once need no strip.  Strips are
-first compared among the documents of a task, so that a passage with very many
-copies is thinned out before strips of equal anchors meet.
+is the text around one anchor.  Anchors found once need no strip, and neither do
+those in a run of one character or phrase, which repeat what stands just before.
+Strips are first compared among the documents of a task, so that a passage with
+very many copies is thinned out before strips of equal anchors meet.
 """
 
 from __future__ import annotations
@@ -27,9 +28,12 @@ from pyspark.sql import functions as F
 from tillsight.llm.batches import MIX, by_size, mixed
 
 GRAM = 20
-ANCHOR = np.dtype([("gram", "<u8"), ("key", "<i8"), ("at", "<i4"), ("first", "u1"), ("last", "u1")])
+ANCHOR = np.dtype([("gram", "<u8"), ("at", "<i4"), ("first", "u1"), ("last", "u1")])
+# A k-gram at anchors of the documents of a part, and whether there are several.
+PLACED = np.dtype([("gram", "<u8"), ("part", "<i8"), ("several", "u1")])
 SPAN = np.dtype([("key", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _PIECE = 2_000_000
+_HELD = 2_000_000
 
 
 def strip_type(length: int) -> np.dtype:
@@ -58,10 +62,23 @@ def _gram_hashes(text: np.ndarray) -> np.ndarray:
     return mixed(out)
 
 
-def anchors(text: np.ndarray, length: int) -> np.ndarray:
-    """The anchors of all windows of ``length`` bytes, in the order of the text,
-    without keys."""
-    found = []
+def _follows_itself(text: np.ndarray, gram: np.ndarray, at: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each anchor whether the bytes from start to end, which its windows
+    cover, also stand as far before as the last anchor does."""
+    back, found = np.diff(at, prepend=at[:1]), np.zeros(len(at), bool)
+    close = np.flatnonzero(np.append(False, gram[1:] == gram[:-1]) & (start >= back))
+    for step in np.unique(back[close]):
+        own = close[back[close] == step]
+        differ = np.append(0, np.cumsum(text[step:] != text[:-step], dtype=np.int32))
+        found[own] = differ[end[own] - step] == differ[start[own] - step]
+    return found
+
+
+def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of windows of ``length`` bytes, in the order of the text, and
+    spans without keys.  Windows in the spans repeat earlier ones of the text and
+    have no anchors."""
+    found, spans = [np.zeros(0, ANCHOR)], [np.zeros(0, SPAN)]
     for base in range(0, max(0, len(text) - length + 1), _PIECE):
         piece = text[base : base + _PIECE + length - 1]
         low, wide = _gram_hashes(piece), 1
@@ -75,9 +92,15 @@ def anchors(text: np.ndarray, length: int) -> np.ndarray:
         part = np.zeros(len(new), ANCHOR)
         part["gram"], part["at"] = low[new], at[new] + base
         reach = length - GRAM - at[new]  # a window start plus this is its place in the strip
-        part["first"], part["last"] = new + reach, np.append(new[1:], len(at)) - 1 + reach
-        found.append(part)
-    return np.concatenate(found) if found else np.zeros(0, ANCHOR)
+        last = np.append(new[1:], len(at)) - 1
+        part["first"], part["last"] = new + reach, last + reach
+        again = _follows_itself(piece, part["gram"], at[new], new, last + length)
+        found.append(part[~again])
+        edges = np.flatnonzero(np.diff(again.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+        span = np.zeros(len(edges), SPAN)
+        span["start"], span["end"] = new[edges[:, 0]] + base, last[edges[:, 1] - 1] + length + base
+        spans.append(span)
+    return np.concatenate(found), np.concatenate(spans)
 
 
 def repeated_windows(strips: np.ndarray, length: int) -> np.ndarray:
@@ -183,49 +206,69 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
     unsigned = F.pmod(F.pmod(F.col("key"), F.lit(parts)) + F.when(F.col("key") < 0, F.lit(2**64 % parts)).otherwise(0), F.lit(parts))
     placed = rows.withColumn("part", unsigned.cast("int"))
 
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The k-grams at anchors, each once for a part."""
+        found, held = [], 0
+
+        def counted() -> pa.RecordBatch:
+            every = np.concatenate(found)
+            every = every[np.lexsort((every["part"], every["gram"]))]
+            new = np.flatnonzero(np.append(True, (every["gram"][1:] != every["gram"][:-1]) | (every["part"][1:] != every["part"][:-1]))[: len(every)])
+            once = every[new]
+            once["several"] = np.diff(np.append(new, len(every))) > 1
+            return pa.RecordBatch.from_pandas(_frame(_dealt(once, "gram", parts, 0)), preserve_index=False)
+
         for batch in by_size(batches, "text"):
-            found = []
-            for key, data in zip(batch.column("key").to_pylist(), batch.column("text")):
-                own = anchors(np.frombuffer(data.as_buffer(), np.uint8), length)
-                own["key"] = key
+            for part, data in zip(batch.column("part").to_pylist(), batch.column("text")):
+                grams = anchors(np.frombuffer(data.as_buffer(), np.uint8), length)[0]["gram"]
+                own = np.zeros(len(grams), PLACED)
+                own["gram"], own["part"] = grams, part
                 found.append(own)
-            dealt = _dealt(np.concatenate(found), "gram", parts, 0)
-            yield pa.RecordBatch.from_pandas(_frame(dealt), preserve_index=False)
+                held += len(own)
+            if held > _HELD:
+                yield counted()
+                found, held = [], 0
+        if held:
+            yield counted()
 
     def twice(frame: pd.DataFrame) -> pd.DataFrame:
-        """The anchors whose k-gram is found more than once, back to their documents."""
-        found = _read(frame, 0, ANCHOR)
-        order = np.argsort(found["gram"], kind="stable")
-        same = np.diff(found["gram"][order]) == 0
-        more = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-        return _frame(_dealt(found[order[more]], "key", parts, 0))
+        """The k-grams found more than once, back to the parts that have them."""
+        found = _read(frame, 0, PLACED)
+        found = found[np.lexsort((found["part"], found["gram"]))]
+        same = found["gram"][1:] == found["gram"][:-1]
+        more = (found["several"] > 0) | np.append(False, same) | np.append(same, False)
+        return _frame(_dealt(found[more], "part", parts, 0))
 
     def cut(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         """Strips of the documents of a part; those with a window that is new
         among them go on to meet the strips of other parts."""
-        marks = np.unique(_read(found, 0, ANCHOR)) if len(found) else np.zeros(0, ANCHOR)
-        marks = marks[np.argsort(marks["key"], kind="stable")]
-        strips = np.zeros(len(marks), strip)
-        for name in ("gram", "key", "at", "first", "last"):
-            strips[name] = marks[name]
-        before = length - GRAM
+        grams = np.unique(_read(found, 0, PLACED)["gram"]) if len(found) else np.zeros(0, np.uint64)
+        marks, spans = {}, [np.zeros(0, SPAN)]
+        for key, data in zip(texts["key"], texts["text"]):
+            if key not in marks:
+                own, again = anchors(np.frombuffer(data, np.uint8), length)
+                marks[key] = own[np.searchsorted(grams, own["gram"], side="right") > np.searchsorted(grams, own["gram"])]
+                again["key"] = key
+                spans.append(again)
+        strips, end, before = np.zeros(sum(map(len, marks.values())), strip), 0, length - GRAM
         for key, doc, data in zip(texts["key"], texts["doc_id"], texts["text"]):
-            low, high = np.searchsorted(marks["key"], [key, key + 1] if key < 2**63 - 1 else [key, key], side="left")
-            if key == 2**63 - 1:
-                high = len(marks)
-            if low == high:
+            own = marks.pop(key, ())
+            if not len(own):
                 continue
+            new, end = strips[end : end + len(own)], end + len(own)
+            for name in ANCHOR.names:
+                new[name] = own[name]
             padded = np.concatenate((np.zeros(before, np.uint8), np.frombuffer(data, np.uint8), np.zeros(length, np.uint8)))
-            strips["doc"][low:high] = doc
-            strips["text"][low:high] = np.lib.stride_tricks.sliding_window_view(padded, before + length)[marks["at"][low:high]]
+            new["key"], new["doc"] = key, doc
+            new["text"] = np.lib.stride_tricks.sliding_window_view(padded, before + length)[own["at"]]
         repeated = repeated_windows(strips, length)
         place = np.arange(repeated.shape[1])
         open_ = ~repeated & (place >= strips["first"][:, None]) & (place <= strips["last"][:, None])
         rest = open_.any(axis=1)
         going = strips[rest]
         going["first"], going["last"] = open_[rest].argmax(axis=1), repeated.shape[1] - 1 - open_[rest][:, ::-1].argmax(axis=1)
-        return _frame(_dealt(_spans(strips, repeated, length), "key", parts, 0) + _dealt(going, "gram", parts, 1))
+        spans.append(_spans(strips, repeated, length))
+        return _frame(_dealt(np.concatenate(spans), "key", parts, 0) + _dealt(going, "gram", parts, 1))
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
         """Repeated spans from the strips of all documents, and those found before."""
@@ -252,6 +295,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool =
         return pd.DataFrame(out, columns=["doc_id", "key", "n_bytes", "spans", "kept"])
 
     texts = placed.groupBy("part")
-    flagged = placed.mapInArrow(anchor, _ROWS).groupBy("part").applyInPandas(twice, _ROWS)
+    flagged = placed.mapInArrow(count, _ROWS).groupBy("part").applyInPandas(twice, _ROWS)
     judged = texts.cogroup(flagged.groupBy("part")).applyInPandas(cut, _ROWS).groupBy("part").applyInPandas(meet, _ROWS)
     return texts.cogroup(judged.groupBy("part")).applyInPandas(remove, "doc_id long, key long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
