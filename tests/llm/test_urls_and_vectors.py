@@ -50,6 +50,28 @@ def test_search_matches_all_inner_products(spark):
     assert topk.top_k(df.limit(1), F.lit(True)).count() == 0
 
 
+def test_a_task_holds_one_block_of_queries(spark, monkeypatch):
+    gathered = topk._gathered
+
+    def watched(search):
+        run = gathered(search)
+
+        def counted(stored, asked):
+            assert len(asked) <= 150, "more queries than a shard or a block has"
+            return run(stored, asked)
+
+        return counted
+
+    monkeypatch.setattr(topk, "_gathered", watched)
+    df = spark.range(900).selectExpr("id as vec_id", "array(id % 31, id % 17, id % 7) as v")
+    got = topk.top_k(df, F.col("vec_id") % 3 == 0, 2, per_shard=300, per_block=50).collect()
+    rows = [(i % 31, i % 17, i % 7) for i in range(900)]
+    for r in got:
+        best = sorted((-sum(a * b for a, b in zip(rows[r.query_id], rows[i])), i) for i in range(900) if i != r.query_id)
+        assert (-r.score, r.vec_id) == best[r.rank - 1]
+    assert len(got) == 600
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [(1, [0.5, -0.01]), (2, [float("nan"), 1.0]), (3, None), (4, [None, 1.0]), (5, [float("inf"), 0.0])]
     df = spark.createDataFrame(rows, "vec_id long, e array<float>").select("vec_id", topk.scaled(F.col("e"), 64.0).alias("v"))

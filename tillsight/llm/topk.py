@@ -80,7 +80,7 @@ class BallTree:
         return best
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 20, per_shard: int = 50_000) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int = 20, per_shard: int = 50_000, per_block: int = 50_000) -> DataFrame:
     """For each query row its k highest inner products with all other rows:
     query_id, rank from 1, vec_id, score.  Ties go to the smaller vec_id.
 
@@ -88,7 +88,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, per_shard: int = 50
     length.  Rows whose v is null or of another length than most can't be
     compared and must be left out before.  A repeated vec_id counts as one row
     per occurrence, and none of them is a match of its own id.  Shards hold
-    about ``per_shard`` vectors; queries travel to every shard in blocks."""
+    about ``per_shard`` vectors; queries travel to the other shards in blocks of
+    about ``per_block``, and a task holds one shard and one block."""
     rows = settled(vectors.select("vec_id", "v"))
     shards = max(1, -(-rows.count() // per_shard))
     placed = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
@@ -109,10 +110,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, per_shard: int = 50
                 out += [(own, -j, s) for s, j in tree.search(own, matrix[i], bounds[i], k, floor)]
             yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    def ask(asked: DataFrame) -> DataFrame:
-        return placed.groupBy("shard").cogroup(asked.groupBy("shard")).applyInPandas(_gathered(search), found)
+    def ask(asked: DataFrame, blocks: int) -> DataFrame:
+        """Search the shards that ``asked`` names; each is sent once per block."""
+        dealt = asked.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "own"), F.lit(blocks)).cast("int"))
+        stored = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return stored.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block")).applyInPandas(_gathered(search), found)
 
-    first = settled(ask(queries.select("own", "q", F.col("home").alias("shard"), F.lit(float("-inf")).alias("floor"))))
+    # A shard has no more queries of its own than vectors.
+    first = settled(ask(queries.select("own", "q", F.col("home").alias("shard"), F.lit(float("-inf")).alias("floor")), 1))
     if shards > 1:
         kth = first.groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
         others = (
@@ -122,7 +127,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, per_shard: int = 50
             .filter("shard <> home")
             .select("own", "q", "shard", "floor")
         )
-        first = first.unionByName(ask(others))
+        first = first.unionByName(ask(others, max(1, -(-queries.count() // per_block))))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return first.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
