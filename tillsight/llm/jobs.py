@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, language, mixing, near, quality, repeats, rules, sharding, topk, urls
+from tillsight.llm import bpe, graphs, language, mixing, near, quality, repeats, rules, sharding, topk, urls
 from tillsight.session import settled
 
 
@@ -86,3 +86,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.filter(~held_out))
     named = language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return named.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding the 10 nearest others that a graph search finds."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("v"))
+    index, centres = graphs.build_index(vectors, 10)
+    return graphs.search_index(index, centres, vectors.filter("vec_id % 100 = 0"), 10)
