@@ -56,3 +56,16 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
         before = np.where(starts > 0, sums[np.maximum(starts, 1) - 1], np.uint64(0))
         out.append(mixed((sums[ends] - before) * _power(len(text), inverse=True)[starts]))
     return np.concatenate(out)
+
+
+def span_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each ``start`` to its ``end``, the same in
+    every process.  Spans are in the order of the text and don't overlap."""
+    out = [np.empty(0, np.uint64)]
+    for at in range(0, len(start), 500_000):
+        first, last = start[at : at + 500_000], end[at : at + 500_000]
+        base = first[0]
+        part = text[base : last[-1]]
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(part.astype(np.uint64) + np.uint64(1)) * _power(len(part)))))
+        out.append(mixed((sums[last - base] - sums[first - base]) * _power(len(part), inverse=True)[first - base]))
+    return np.concatenate(out)

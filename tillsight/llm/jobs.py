@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, graphs, language, mixing, near, quality, repeats, rules, sharding, topk, urls
+from tillsight.llm import bpe, graphs, language, mixing, near, phrases, quality, repeats, rules, sharding, topk, urls
 from tillsight.session import settled
 
 
@@ -93,3 +93,8 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("v"))
     index, centres = graphs.build_index(vectors, 10)
     return graphs.search_index(index, centres, vectors.filter("vec_id % 100 = 0"), 10)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most keep each other's company."""
+    return phrases.collocations(table(spark, data_dir, "documents"), 2000, 10, 3)
