@@ -3,6 +3,7 @@ where jobs store derived tables and checkpoints."""
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -51,6 +52,44 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+_stored: dict[int, tuple[DataFrame, str]] = {}
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as a table of its own, whose known
+    size lets Spark choose how to join it.  ``discard`` removes it; whatever is
+    left goes when the program ends."""
+    path = f"{job_dir(df.sparkSession, 'step')}"
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    if not _stored:
+        atexit.register(discard_all)
+    _stored[id(table)] = (table, path)
+    return table
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Remove tables that ``stored`` wrote and nothing reads any more.  Spark
+    removes the shuffle files behind them once their plans are collected."""
+    spark = None
+    for table in tables:
+        found = _stored.pop(id(table), None)
+        if found:
+            spark, path = found[0].sparkSession, found[1]
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    if spark is not None:
+        spark._jvm.System.gc()
+
+
+def discard_all() -> None:
+    """Remove all tables that ``stored`` wrote in this program."""
+    try:
+        discard(*[table for table, _ in _stored.values()])
+    except Exception:  # the session is gone, and with it the way to reach the folder
+        _stored.clear()
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tillsight/{name}-{uuid.uuid4().hex[:12]}"
