@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 
 from tillsight.llm import bpe, language, near, quality, repeats, rules
+from tillsight.llm import components as graph
 from tillsight.llm.components import components
 
 ODD = [None, "", " \n\t ", "word", "two words", "é" * 300, "naïve Straße 東京 \u00a0 x", "a\x00b \x1c c", "ha " * 400, "𝔘nicode 🙂 !!"]
@@ -214,3 +215,14 @@ def test_sparse_sites_lean_on_the_level_above(spark):
     assert len(got) == 90 and all(0 < r.host_quality < 1 for r in got.values())
     none = quality.score_quality(docs, labels.limit(0)).collect()
     assert {round(r.quality, 6) for r in none} == {0.5}
+
+
+def test_components_are_alike_in_one_task_and_in_many(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    links = np.concatenate([rng.integers(0, 300, (150, 2)), np.stack([np.arange(400, 500), np.arange(401, 501)], 1), [[7, 7]]])
+    df = spark.createDataFrame([tuple(x) for x in links.tolist()], "a long, b long")
+    small = sorted(map(tuple, components(df).collect()))
+    monkeypatch.setattr(graph, "IN_ONE_TASK", 0)
+    assert small == sorted(map(tuple, components(df).collect()))
+    assert {root for node, root in small if node >= 400} == {400}
+    assert components(df.limit(0)).count() == 0

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 # How texts are split before encoding: English contractions, letters, numbers and other signs, each with a space before, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_KEPT_PIECES = 400_000
+# Pieces, prefixes and pairs are kept up to these numbers, some 100 MB in all, and only while a task runs.
+_KEPT_PIECES, _KEPT_PREFIXES, _KEPT_PAIRS = 200_000, 400_000, 300_000
 _SHARED_PREFIX = 24
 
 
@@ -62,7 +63,7 @@ class Encoder:
         """Whether the two tokens stay as they are next to each other."""
         found = self.stable.get((left, right))
         if found is None:
-            if len(self.stable) > 2_000_000:
+            if len(self.stable) > _KEPT_PAIRS:
                 self.stable.clear()
             found = self.stable[left, right] = self.merged(self.token[left] + self.token[right]) == [left, right]
         return found
@@ -94,7 +95,7 @@ class Encoder:
         if len(data) > _SHARED_PREFIX:
             return self.tokens(self.extend(data, []))
         known = self.last
-        if len(known) > 4 * _KEPT_PIECES:
+        if len(known) > _KEPT_PREFIXES:
             known.clear()
         prefixes = [data[:end] for end in range(1, len(data) + 1)]
         last = []
@@ -132,15 +133,6 @@ class Encoder:
 
 
 SPLITTER = regex.compile(SPLIT)
-_encoders: dict[str, Encoder] = {}
-
-
-def _encoder(ranks) -> Encoder:
-    """One encoder per process and vocabulary, with what it has learned."""
-    name = str(ranks.id) if hasattr(ranks, "id") else str(id(ranks))
-    if name not in _encoders:
-        _encoders[name] = Encoder(ranks.value)
-    return _encoders[name]
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
@@ -150,7 +142,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     names = [c for c in docs.columns if c != text]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        encoder = Encoder(shared.value)
         for batch in batches:
             for row in range(0, batch.num_rows, 200):
                 part = batch.slice(row, 200)
@@ -171,7 +163,7 @@ def encoding_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        encoder = Encoder(shared.value)
         for batch in batches:
             rows = []
             for text in batch.column("text"):

@@ -104,11 +104,12 @@ def sample_vectors(docs: DataFrame, per_language: int, seed: int) -> pd.DataFram
     """Up to ``per_language`` different texts of each language, drawn by a hash
     of the text, as (lang, counts): n-gram counts of the whole text."""
     texts = docs.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("_hash"))
-    # Ranking hashes and then fetching the texts below the last one keeps texts out of the ranking.
+    # Ranking hashes and then fetching the texts below the last one keeps texts out of the ranking
+    # and in their places: only one row per language travels.
     order = Window.partitionBy("lang").orderBy("_hash")
     lowest = texts.select("lang", "_hash").distinct().withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language)
     last = lowest.groupBy(F.col("lang").alias("_lang")).agg(F.max("_hash").alias("_last"))
-    drawn = texts.join(last, (F.col("lang") == F.col("_lang")) & (F.col("_hash") <= F.col("_last"))).dropDuplicates(["lang", "_hash"])
+    drawn = texts.join(F.broadcast(last), (F.col("lang") == F.col("_lang")) & (F.col("_hash") <= F.col("_last"))).dropDuplicates(["lang", "_hash"])
 
     def vector(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_size(batches, "text", 1):

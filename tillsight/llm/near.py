@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.batches import MIX, by_size, mixed, word_hashes
 from tillsight.llm.components import components
-from tillsight.session import settled
+from tillsight.session import discard, stored
 
 BANDS, ROWS = 56, 6
 BINS = 337  # a prime over BANDS * ROWS, so that a probe with any step visits every bin
@@ -183,8 +183,8 @@ def by_rare_shingles(placed: DataFrame, sets: DataFrame, percent: int) -> DataFr
     that they share.  All other shared ones come after it, so it stands among
     the first of both.  ``place`` tells how many shingles stand before it."""
     several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    left = placed.join(several, "band", "left_semi").groupBy("print").agg(*[F.first(c).alias(c) for c in ("bits", "size", "root")])
-    open_sets = settled(left.join(sets, "print"))
+    left = stored(placed.join(several, "band", "left_semi").groupBy("print").agg(*[F.first(c).alias(c) for c in ("bits", "size", "root")]))
+    open_sets = left.join(sets, "print")
     counts = slot_counts(open_sets)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,15 +211,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links, and kept tells whether it is the document's own.  A text without
     words is linked with nothing.  Rows that repeat a doc_id are linked by
     their texts like any others."""
-    marked = settled(sketches(docs, n))
+    marked = stored(sketches(docs, n))
     # Equal sets are one node, however many documents have them.
     nodes = marked.filter("print is not null").groupBy("print").agg(
         F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("n_shingles").alias("size")
     )
-    buckets = settled(crowded_buckets(marked))
-    wanted = settled(nodes.join(buckets.select("print").distinct(), "print"))
-    sets = settled(full_sets(docs, wanted, n).dropDuplicates(["print"]))
+    buckets = stored(crowded_buckets(marked))
+    wanted = stored(nodes.join(buckets.select("print").distinct(), "print"))
+    sets = stored(full_sets(docs, wanted, n).dropDuplicates(["print"]))
 
+    # The band keys are done with.
+    banded, marked = marked, stored(marked.select("doc_id", "n_shingles", "print"))
+    discard(banded)
     placed = buckets.join(wanted.select("print", "bits", "size"), "print").withColumns({"root": F.col("print"), "place": F.lit(0).cast("long")})
     joined, tested, turn = None, None, 0
     while True:
@@ -235,10 +238,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         chosen = centres.groupBy("band").agg(
             F.flatten(F.collect_list("centres")).alias("centres"), F.bool_or(F.col("centres")[1].isNotNull()).alias("led"), F.min("low").alias("low"), F.max("high").alias("high")
         )
-        chosen = settled(chosen.filter("led and low < high").select("band", F.array_distinct(F.array_compact("centres")).alias("centres")))
+        chosen = stored(chosen.filter("led and low < high").select("band", F.array_distinct(F.array_compact("centres")).alias("centres")))
         if chosen.isEmpty():
             break
-        placed = placed.join(chosen, "band")
+        before, placed = placed, placed.join(chosen, "band")
 
         def may_link(centre: Column) -> Column:
             alike = F.bit_count(F.col("bits").bitwiseXOR(centre["bits"])) <= MOST_BITS
@@ -249,17 +252,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             F.least("print", "centre.print").alias("a"), F.greatest("print", "centre.print").alias("b"),
             F.least("root", "centre.root").alias("x"), F.greatest("root", "centre.root").alias("y"),
         )
-        new = settled(pairs.distinct() if tested is None else pairs.distinct().join(tested, ["a", "b"], "left_anti"))
+        new = stored(pairs.distinct() if tested is None else pairs.distinct().join(tested, ["a", "b"], "left_anti"))
         tested = new.select("a", "b") if tested is None else tested.unionByName(new.select("a", "b"))
-        linked = new if new.isEmpty() else settled(confirmed(new, sets, percent).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+        linked = new if new.isEmpty() else stored(confirmed(new, sets, percent).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
         placed = placed.filter(~F.exists("centres", lambda c: c["print"] == F.col("print"))).drop("centres")
+        moved = None
         if not linked.isEmpty():
             joined = linked if joined is None else joined.unionByName(linked)
-            moved = settled(components(linked).withColumnRenamed("root", "to"))
+            moved = stored(components(linked).withColumnRenamed("root", "to"))
             placed = placed.join(moved, F.col("root") == F.col("node"), "left").select("band", "print", "bits", "size", F.coalesce("to", "root").alias("root"), "place")
         if turn == 0:
             placed = by_rare_shingles(placed, sets, percent)
-        placed = settled(placed)
+        placed = stored(placed)
+        discard(before, chosen, moved, *([buckets, wanted] if turn == 0 else []))
         turn += 1
 
     lowest = marked.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("least"))
@@ -270,6 +275,6 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
         named = rooted.select(F.col("print").alias("_print"), "root").join(least, "root").drop("root")
     component = F.coalesce("component_id", "doc_id")
-    return marked.drop("bands", "bits").join(named, F.col("print") == F.col("_print"), "left").select(
+    return marked.join(named, F.col("print") == F.col("_print"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )

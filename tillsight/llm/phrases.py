@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tillsight.llm.batches import MIX, by_size, mixed, span_hashes
 from tillsight.session import settled
 
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 4_000_000
+SENT_ROWS = 100_000
 FILTER_BITS = 26
 # What a byte does: 0 belongs to a word, 1 parts words (blank, tab), 2 parts pieces (. , ; : ! ? and line ends).
 _ROLE = np.zeros(256, np.uint8)
@@ -74,7 +75,8 @@ def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in by_language(batches):
             found, n = np.unique(np.concatenate((words.hash, words.pairs[words.joined])), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
+            counted = pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
+            yield from (counted.slice(at, SENT_ROWS) for at in range(0, len(n), SENT_ROWS))
 
     often = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
@@ -167,9 +169,9 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFra
             yield _rows(lang, 0, [b""], np.array([len(words.start)]))
             for length, (place, n) in enumerate(phrases_of(symbols, marks, longest) if len(kept) else (), 1):
                 parts = [(symbols[place + i] - marks).tolist() for i in range(length)]
-                for start in range(0, len(n), 100_000):
-                    some = [p[start : start + 100_000] for p in parts]
-                    yield _rows(lang, length, [b" ".join([spelled[i] for i in ids]) for ids in zip(*some)], n[start : start + 100_000])
+                for start in range(0, len(n), SENT_ROWS):
+                    some = [p[start : start + SENT_ROWS] for p in parts]
+                    yield _rows(lang, length, [b" ".join([spelled[i] for i in ids]) for ids in zip(*some)], n[start : start + SENT_ROWS])
 
     rows = texts.mapInArrow(index, "lang string, words int, phrase string, n long")
     return rows.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter((F.col("words") < 2) | (F.col("n") >= least))
