@@ -7,7 +7,7 @@ import duckdb
 
 from tillsight.sources.tables import TABLE_ORDER
 
-TABLES = TABLE_ORDER + ["feed_lines"]
+TABLES = TABLE_ORDER + ["feed_lines", "store_price_changes"]
 
 
 def data_root() -> str:

@@ -1,13 +1,9 @@
-"""Delivery lines: parsing edge cases, quarantine reasons, latest-wins and
-resumable application."""
-
-import tempfile
+"""Delivery lines: parsing edge cases, quarantine reasons, and
+latest-wins."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import D, T, model
-from tillsight.plans import refresh
 from tillsight.sources import feed as feeds
 from tillsight.sources.tables import FEED_LINES_SCHEMA
 
@@ -76,20 +72,3 @@ def test_cards_and_lines(feed):
     assert cards == {9000: 501}
     lines = feeds.parse_feed_receipt_lines(feed).collect()
     assert sorted(r["line_id"] for r in lines) == [14, 15, 17]
-
-
-def test_apply_deliveries_resumes_without_duplicates(spark, feed):
-    m = model(spark, receipts=[(100, 7, D(1), T("2023-01-01 00:00:00"), 1), (50, 7, D(2), None, 1)],
-              receipt_lines=[(50, 1, D(1), D(2), D(2), D(0))], cards=[(7, 1)], people=[(1, "A", "B", None, None)])
-    target = tempfile.mkdtemp(prefix="tillsight-feed-")
-    first = refresh.apply_deliveries(m, feed.filter(F.col("batch_id") == 1), target)
-    assert {r["transaction_id"]: r["transaction_summ"] for r in first["receipts"].collect()}[100] == D("12.5")
-    again = refresh.apply_deliveries(m, feed, target)
-    rec = {r["transaction_id"]: r["transaction_summ"] for r in again["receipts"].collect()}
-    assert rec == {50: D(2), 100: D("13.75"), 101: None}
-    assert again["receipt_lines"].count() == 1 + 3
-    once_more = refresh.apply_deliveries(m, feed, target)
-    assert once_more["receipt_lines"].count() == 4
-    assert once_more["receipts"].count() == 3
-    lazy = refresh.merged_receipts(m, feed)
-    assert sorted(lazy.collect()) == sorted(once_more["receipts"].collect())

@@ -12,12 +12,15 @@ before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exprs import days_between, label_by_rank, micros_between, safe_div
 from tillsight.operators.facts import card_receipts
 from tillsight.operators.ranking import approx_percent_rank, exact_percent_rank
+from tillsight.session import stored
 from tillsight.sources.tables import Model
 
 
@@ -32,12 +35,12 @@ def customer_features_full(m: Model) -> DataFrame:
     def build():
         t = ntz_literal(m.analysis_time)
         r = card_receipts(m)
-        dt = F.col("transaction_datetime")
+        moment = F.col("transaction_datetime")
         agg = r.groupBy("customer_id").agg(
             F.avg("transaction_summ").alias("_avg_check_exact"),
-            F.min(dt).alias("_first"),
-            F.max(dt).alias("_last"),
-            F.count_distinct(dt).alias("_distinct_times"),
+            F.min(moment).alias("_first"),
+            F.max(moment).alias("_last"),
+            F.count_distinct(moment).alias("_distinct_times"),
         )
         freq = safe_div(days_between("_first", "_last"), F.col("_distinct_times").cast("double"))
         inactive = days_between(F.col("_last"), t)
@@ -217,6 +220,60 @@ def customer_profiles(m: Model) -> DataFrame:
     return m.memo("customer_profiles", build, store=True)
 
 
+def segments_at(m: Model, times: list[dt.datetime]) -> DataFrame:
+    """The customer segments as they were at each of ``times``: snapshot (its
+    place in ``times``, which must rise), customer_id and customer_segment.
+
+    A snapshot covers the receipts before its time, which is also its analysis
+    time; receipts without a time are in none.  Receipts are read once: they are
+    summed up by the first snapshot that has them, and sums are carried on to the
+    later ones."""
+    moment = F.col("transaction_datetime")
+    first = F.size(F.filter(F.array(*[ntz_literal(t) for t in times]), lambda t: t <= moment))
+    parts = card_receipts(m).filter(moment < ntz_literal(times[-1])).groupBy("customer_id", first.alias("_first")).agg(
+        F.sum("transaction_summ").alias("_sum"),
+        F.count("transaction_summ").alias("_n"),
+        F.min(moment).alias("_from"),
+        F.max(moment).alias("_to"),
+        F.count_distinct(moment).alias("_times"),
+    )
+    later = parts.withColumn("snapshot", F.explode(F.sequence("_first", F.lit(len(times) - 1))))
+    total = later.groupBy("customer_id", "snapshot").agg(
+        F.try_divide(F.sum("_sum"), F.sum("_n").cast("decimal(20,0)")).cast("decimal(28,14)").alias("_check"),
+        F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.sum("_times").cast("double").alias("_times"),
+    )
+    at = F.get(F.array(*[ntz_literal(t) for t in times]), F.col("snapshot"))
+    features = total.withColumn("_interval", safe_div(days_between("_from", "_to"), F.col("_times"))).select(
+        "snapshot", "customer_id", "_check", "_interval", churn_label(safe_div(days_between(F.col("_to"), at), F.col("_interval"))).alias("customer_churn_segment")
+    )
+    features = stored(features)
+    ranked = exact_percent_rank(features, "_check", "_check_rank", within="snapshot")
+    ranked = exact_percent_rank(ranked, "_interval", "_interval_rank", descending=True, nulls_first=True, within="snapshot")
+    labelled = ranked.withColumns(
+        {
+            "customer_average_check_segment": label_by_rank("_check_rank", "High", "Medium", "Low"),
+            "customer_frequency_segment": label_by_rank("_interval_rank", "Often", "Occasionally", "Rarely"),
+        }
+    )
+    return labelled.select("snapshot", "customer_id", _segment_number().alias("customer_segment"))
+
+
+def segment_migration(m: Model, months: int = 12) -> DataFrame:
+    """How many customers moved from one segment to another in each of the last
+    ``months`` months.  Snapshots are taken at the start of each month; segment 0
+    is that of customers without an earlier receipt."""
+    last = m.analysis_time.year * 12 + m.analysis_time.month - 1
+    starts = [dt.datetime(n // 12, n % 12 + 1, 1) for n in range(last - months, last + 1)]
+    before = Window.partitionBy("customer_id").orderBy("snapshot")
+    known = F.lag("snapshot").over(before).isNotNull()  # whoever is in a snapshot is in all later ones
+    moved = segments_at(m, starts).select(
+        "snapshot", F.when(known, F.lag("customer_segment").over(before)).otherwise(0).alias("from_segment"), F.col("customer_segment").alias("to_segment")
+    )
+    month = F.get(F.array(*[F.lit(t.date()) for t in starts]), F.col("snapshot"))
+    counted = moved.filter("snapshot > 0").groupBy("snapshot", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customer_count"))
+    return counted.select(month.alias("snapshot_month"), "from_segment", "to_segment", "customer_count")
+
+
 def segment_summary(m: Model) -> DataFrame:
     """Size and value of each segment, NULL segment included."""
     return customer_profiles(m).groupBy("customer_segment").agg(

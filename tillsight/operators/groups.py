@@ -148,12 +148,12 @@ def group_stability(m: Model) -> DataFrame:
     return stability_for(m, purchase_periods(m), "group_frequency")
 
 
-def _pair_history_totals(m: Model) -> DataFrame:
+def pair_history_totals(m: Model) -> DataFrame:
     """Per pair over its history rows: the margin measures and row count."""
 
     def build():
         ph = purchase_history(m)
-        margin = F.col("group_summ_paid") - F.col("group_cost")
+        margin = difference(F.col("group_summ_paid"), F.col("group_cost"))
         return ph.groupBy(*PAIR).agg(
             F.avg(margin).alias("_avg_margin"),
             F.sum(margin).alias("_sum_margin"),
@@ -169,7 +169,7 @@ def group_margin(m: Model) -> DataFrame:
     """Mean of (paid - cost) over the pair's history rows times the number of
     distinct paid amounts: the total only when all paid amounts differ."""
     pp = purchase_periods(m).select(*PAIR)
-    t = _pair_history_totals(m)
+    t = pair_history_totals(m)
     return pp.join(t, PAIR, "left").select(
         *PAIR, (F.col("_avg_margin").cast("double") * F.col("_distinct_paid")).alias("group_margin")
     )
@@ -255,9 +255,10 @@ def group_profiles_full(m: Model) -> DataFrame:
     used by reward budgets."""
 
     def build():
+        m.keep(purchase_history, purchase_periods_full)
         pp = purchase_periods_full(m)
         t = ntz_literal(m.analysis_time)
-        totals = _pair_history_totals(m)
+        totals = pair_history_totals(m)
         disc = _discount_measures(m)
         j = (
             pp.join(receipts_in_span(m), PAIR, "left")
@@ -368,7 +369,7 @@ def group_profiles_by_receipt(m: Model) -> DataFrame:
     never exceed 1."""
     t = ntz_literal(m.analysis_time)
     pp = purchase_periods(m)
-    totals = _pair_history_totals(m)
+    totals = pair_history_totals(m)
     base = pp.join(totals.select(*PAIR, "history_rows", "_sum_margin"), PAIR, "left").withColumn(
         "freq_r",
         (days_between("first_group_purchase_date", "last_group_purchase_date") + F.lit(1.0)) / F.col("history_rows"),

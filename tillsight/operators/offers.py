@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exprs import round_half_away_ratio, safe_div
-from tillsight.operators.customers import CUSTOMER_PROFILES_SQL, customer_features_full, primary_store
+from tillsight.operators.customers import CUSTOMER_PROFILES_SQL, customer_features_full, ntz_literal, primary_store
 from tillsight.operators.facts import PRICED_LINES_SQL, PURCHASE_HISTORY_SQL, card_receipts, purchase_history
-from tillsight.operators.groups import GROUP_PROFILES_SQL, group_profiles_full, last_receipts
-from tillsight.sources.tables import Model
+from tillsight.operators.groups import GROUP_PROFILES_SQL, group_profiles_full, last_receipts, pair_history_totals
+from tillsight.sources.tables import SUM_MONEY, Model
 
 PAIR = ["customer_id", "group_id"]
 
@@ -40,6 +40,14 @@ def _dec(value) -> F.Column:
     return F.lit(Decimal(str(value)))
 
 
+def _number(value) -> F.Column:
+    return value if isinstance(value, F.Column) else F.lit(float(value))
+
+
+def _legacy_budget(margin_share) -> F.Column:
+    return F.col("group_margin") * _number(margin_share) / F.col("history_rows") / F.lit(100.0)
+
+
 def reward_candidates(
     m: Model,
     max_churn: float = 3,
@@ -57,15 +65,15 @@ def reward_candidates(
     The depth is the discount rate rounded up to a 5% step, in percent.
     """
     g = group_profiles_full(m)
-    churn_ok = F.col("group_churn_rate") <= F.lit(float(max_churn))
+    churn_ok = F.col("group_churn_rate") <= _number(max_churn)
     if units == "percent":
         share_ok = F.col("group_discount_share") * 100 < F.lit(float(max_discount_share))
         budget = safe_div(
             F.col("group_margin") * F.lit(float(margin_share)), F.col("paid_total").cast("double")
         )
     elif units == "legacy":
-        share_ok = F.col("group_discount_share") < F.lit(float(max_discount_share))
-        budget = F.col("group_margin") * F.lit(float(margin_share)) / F.col("history_rows") / F.lit(100.0)
+        share_ok = F.col("group_discount_share") < _number(max_discount_share)
+        budget = _legacy_budget(margin_share)
     else:
         raise ValueError(f"unknown units {units!r}")
     keep = churn_ok & share_ok & F.col("group_min_discount").isNotNull()
@@ -108,6 +116,33 @@ def select_reward(
     )
 
 
+CAMPAIGNS = [("average_check_period", 4, 61, 25), ("average_check_count", 3, 70, 30), ("visits", 1500, 99, 15)]
+
+
+def group_reward_budget_spend(m: Model, campaigns=tuple(CAMPAIGNS)) -> DataFrame:
+    """Per campaign and group: customers who get a reward there, the sum of their
+    budgets and the margin they have earned in the group, to check what a campaign
+    costs.  A campaign is a name with the limits of ``select_reward`` (churn,
+    discount share, margin share).  The groups table is read once for all."""
+    terms = F.array(*[F.struct(F.lit(name).alias("campaign"), *[F.lit(float(x)).alias(c) for c, x in zip(("churn", "share", "margin"), limits)]) for name, *limits in campaigns])
+    depth = (F.col("discount_step") * 5).cast("double")
+    fits = (
+        (F.col("group_churn_rate") <= F.col("c.churn")) & (F.col("group_discount_share") < F.col("c.share"))
+        & F.col("group_min_discount").isNotNull() & (depth < _legacy_budget(F.col("c.margin")))
+    )
+    offered = group_profiles_full(m).withColumn("c", F.explode(terms)).filter(fits)
+    order = F.struct(F.col("group_affinity_index").isNull().alias("a_null"), (-F.col("group_affinity_index")).alias("neg_a"), "group_id", _legacy_budget(F.col("c.margin")).alias("budget"))
+    granted = offered.groupBy("c.campaign", "customer_id").agg(F.min(order).alias("best")).select("campaign", "customer_id", "best.group_id", "best.budget")
+    earned = pair_history_totals(m).select(*PAIR, "_sum_margin")
+    spent = granted.join(earned, PAIR, "left").groupBy("campaign", "group_id").agg(
+        F.count(F.lit(1)).alias("customer_count"), F.sum("budget").alias("budget_granted"), F.sum("_sum_margin").cast(SUM_MONEY).alias("margin_earned")
+    )
+    return spent.join(m.product_groups.select("group_id", "group_name"), "group_id", "left").select(
+        "campaign", "group_id", "group_name", "customer_count", "budget_granted", "margin_earned",
+        safe_div("budget_granted", F.col("margin_earned").cast("double")).alias("budget_share"),
+    )
+
+
 def reward_group_coverage(m: Model, max_churn=3, max_discount_share=70, margin_share=30) -> DataFrame:
     """Per reward group (NULL for no reward): customers and depth spread."""
     r = select_reward(m, max_churn, max_discount_share, margin_share)
@@ -253,6 +288,24 @@ def visit_offers(
     )
 
 
+def visit_offer_backtest(m: Model, start="2022-09-01", end="2022-09-30", added: int = 3, max_churn: float = 1500,
+                         max_discount_share: float = 99, margin_share: float = 15) -> DataFrame:
+    """Replay a past visit campaign: the offers that would have been made from the
+    receipts before ``start``, and how many receipts each customer then had from
+    ``start`` to ``end``, both days included."""
+    moment = dt.datetime.combine(_as_date(start), dt.time())
+    known = m.receipts.filter(F.col("transaction_datetime") < ntz_literal(moment))
+    then = m.with_tables(receipts=known, as_of=m.spark.createDataFrame([(moment,)], m.as_of.schema))
+    day = F.to_date("transaction_datetime")
+    visits = card_receipts(m).filter(day.between(F.lit(_as_date(start)), F.lit(_as_date(end)))).groupBy("customer_id").agg(F.count_distinct("transaction_id").alias("_n"))
+    made = visit_offers(then, start, end, added, max_churn, max_discount_share, margin_share).join(visits, "customer_id", "left")
+    actual = F.coalesce("_n", F.lit(0))
+    return made.select(
+        "customer_id", "required_transactions_count", actual.alias("actual_transactions_count"),
+        (actual >= F.col("required_transactions_count")).alias("target_met"), "group_name", "offer_discount_depth",
+    )
+
+
 # ---------------------------------------------------------------- cross-sell
 
 

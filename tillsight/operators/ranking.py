@@ -32,14 +32,17 @@ def exact_percent_rank(
     descending: bool = False,
     nulls_first: bool = False,
     ranges: int | None = None,
+    within: str | None = None,
 ) -> DataFrame:
-    """Append ``rank_col`` = (rows whose value sorts strictly before) / (n - 1).
+    """Append ``rank_col`` = (rows whose value sorts strictly before) / (n - 1),
+    among all rows or among those with the same value of ``within``.
 
     Equal values tie; NULL values tie with each other and sort first or last
     as asked.  The rank is 0 when n = 1.
     """
     v = F.col(value_col)
-    counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    group = F.lit(0) if within is None else F.col(within)
+    counts = df.groupBy(group.alias("_group"), value_col).agg(F.count(F.lit(1)).alias("_cnt"))
     values = counts.filter(v.isNotNull()).withColumn("_key", _sort_key(v.cast("double"), descending))
     if ranges is None:
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -49,26 +52,27 @@ def exact_percent_rank(
     found = values.agg(F.percentile_approx("_key", shares or [0.5], 10_000)).first()[0] or []
     borders = sorted(set(found))
     ranged = values.withColumn("_range", _count_points_below(F.col("_key"), borders))
-    in_range = Window.partitionBy("_range").orderBy(_sort_order(v, descending)).rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("_group", "_range").orderBy(_sort_order(v, descending)).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_before_in_range", F.coalesce(F.sum("_cnt").over(in_range), F.lit(0)))
-    # One row per range: a tiny table, so ordering it in one task is fine.
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("_range").agg(F.sum("_cnt").alias("_total")).select(
-        F.col("_range").alias("_at"), F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
+    # One row per range of a group: a tiny table.
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_group", "_range").agg(F.sum("_cnt").alias("_total")).select(
+        "_group", "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
     )
-    totals = counts.agg(
+    totals = counts.groupBy("_group").agg(
         F.sum("_cnt").alias("_n"), F.coalesce(F.sum(F.when(v.isNull(), F.col("_cnt"))), F.lit(0)).alias("_n_null")
     )
     before = F.col("_offset") + F.col("_before_in_range") + (F.col("_n_null") if nulls_first else F.lit(0))
-    ranked = ranged.join(F.broadcast(offsets), F.col("_range") == F.col("_at")).crossJoin(F.broadcast(totals))
-    null_row = counts.filter(v.isNull()).crossJoin(F.broadcast(totals))
+    ranked = ranged.join(F.broadcast(offsets), ["_group", "_range"]).join(F.broadcast(totals), "_group")
+    null_row = counts.filter(v.isNull()).join(F.broadcast(totals), "_group")
     null_before = F.lit(0) if nulls_first else F.col("_n") - F.col("_n_null")
-    ranks = ranked.select(v.alias("_value"), before.alias("_before"), "_n").unionByName(
-        null_row.select(v.alias("_value"), null_before.alias("_before"), "_n")
+    ranks = ranked.select("_group", v.alias("_value"), before.alias("_before"), "_n").unionByName(
+        null_row.select("_group", v.alias("_value"), null_before.alias("_before"), "_n")
     )
     share = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(F.col("_before") / (F.col("_n") - F.lit(1)))
-    ranks = ranks.select("_value", share.alias(rank_col))
-    return df.join(ranks, v.eqNullSafe(F.col("_value")), "left").drop("_value")
+    ranks = ranks.select("_group", "_value", share.alias(rank_col))
+    same = v.eqNullSafe(F.col("_value")) if within is None else (group == F.col("_group")) & v.eqNullSafe(F.col("_value"))
+    return df.join(ranks, same, "left").drop("_group", "_value")
 
 
 def _count_points_below(key: Column, points: list) -> Column:

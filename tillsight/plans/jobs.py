@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import customers, facts, groups, offers, quality, reports
-from tillsight.plans import refresh
+from tillsight.operators import customers, facts, groups, offers, prices, quality, reports
+from tillsight.plans import current, loading, refresh
+from tillsight.plans.lasting import TableSet, build, fingerprint, lasting_dir
 from tillsight.session import job_dir
 from tillsight.sources import delimited
 from tillsight.sources import feed as feeds
-from tillsight.sources.tables import FEED_LINES_SCHEMA, SCHEMAS, load_model
+from tillsight.sources.tables import FEED_LINES_SCHEMA, PRICE_CHANGES_SCHEMA, SCHEMAS, TABLE_ORDER, load_model
 from tillsight.streaming import streams
 
 
@@ -405,34 +406,58 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _tables(spark: SparkSession, data_dir: str, job: str) -> TableSet:
+    return TableSet(spark, lasting_dir(spark, job, data_dir))
+
+
+def _current(spark: SparkSession, data_dir: str) -> TableSet:
+    """The current tables, brought up to date."""
+    inputs = fingerprint(spark, data_dir, TABLE_ORDER)
+    return current.update_current(load_model(spark, data_dir), _feed(spark, data_dir), _tables(spark, data_dir, "current"), inputs)
+
+
+def load_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the given tables and all deliveries into lasting current tables, which
+    ``current.current_model`` reads in any session; report their row counts."""
+    return _current(spark, data_dir).row_counts(TABLE_ORDER)
+
+
 def merge_feed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all delivery batches (resumable, batch by batch) and return the
-    current receipts table as written."""
-    m = load_model(spark, data_dir)
-    return refresh.apply_deliveries(m, _feed(spark, data_dir), job_dir(spark, "deliveries"))["receipts"]
+    """Bring the current tables up to date and return the receipts."""
+    return _current(spark, data_dir).read("receipts", SCHEMAS["receipts"])
 
 
 def merge_feed_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all delivery batches and return the current people table (the
-    current cards table is written beside it)."""
-    m = load_model(spark, data_dir)
-    return refresh.apply_deliveries(m, _feed(spark, data_dir), job_dir(spark, "deliveries"))["people"]
+    """Bring the current tables up to date and return the people; delivered cards
+    are in the current cards table."""
+    return _current(spark, data_dir).read("people", SCHEMAS["people"])
 
 
 def customer_profiles_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply deliveries, then rebuild and store the customer table."""
-    m = load_model(spark, data_dir)
-    return refresh.customer_profiles_after_feed(m, _feed(spark, data_dir), job_dir(spark, "refresh"))
+    """Bring the current tables up to date, then make and store the customer table."""
+    found, tables = _current(spark, data_dir), _tables(spark, data_dir, "customers-after-feed")
+    build(tables, f"{found.folder} {found.number}", {"customers": lambda: customers.customer_profiles(current.model_of(found))})
+    return tables.read("customers")
 
 
 def materialize_derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the four derived tables; report their row counts."""
-    return refresh.materialize_derived(load_model(spark, data_dir), job_dir(spark, "derived"))
+    """Store the four derived tables; report their row counts.  A run that was
+    stopped is carried on if the given tables are still the same."""
+    inputs = fingerprint(spark, data_dir, TABLE_ORDER)
+    return refresh.materialize_derived(load_model(spark, data_dir), _tables(spark, data_dir, "derived"), inputs)
 
 
 def offers_run(spark: SparkSession, data_dir: str, method: int = 1) -> DataFrame:
     """Build derived tables, then produce and store all three offer kinds."""
-    return refresh.offers_run(load_model(spark, data_dir), job_dir(spark, "offers"), method=method)
+    inputs = fingerprint(spark, data_dir, TABLE_ORDER)
+    return refresh.offers_run(load_model(spark, data_dir), _tables(spark, data_dir, f"offers-{method}"), inputs, method=method)
+
+
+def nightly_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly job: apply new deliveries to the current tables, store
+    the derived tables and make all offers from these."""
+    found = _current(spark, data_dir)
+    return refresh.offers_run(current.model_of(found), _tables(spark, data_dir, "nightly"), f"{found.folder} {found.number}")
 
 
 def export_delimited_roundtrip(spark: SparkSession, data_dir: str, sep: str = "\t") -> DataFrame:
@@ -492,3 +517,43 @@ def churn_watchlist(spark: SparkSession, data_dir: str, per_store: int = 10) ->
 def offer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: which offer kinds carry a discount, to avoid stacking them."""
     return offers.offer_overlap(load_model(spark, data_dir))
+
+
+def load_model_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows of all tables that meet the rules, put the others aside and
+    count them by outcome."""
+    inputs = fingerprint(spark, data_dir, TABLE_ORDER)
+    return loading.load_with_quarantine(load_model(spark, data_dir), _tables(spark, data_dir, "checked"), inputs)
+
+
+def _price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(PRICE_CHANGES_SCHEMA).parquet(f"{data_dir}/store_price_changes.parquet")
+
+
+def store_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the price lists as dated rows in a table of their own and return it."""
+    tables = _tables(spark, data_dir, "prices")
+    inputs = fingerprint(spark, data_dir, ["store_price_changes"])
+    build(tables, inputs, {"store_price_history": lambda: prices.store_price_history(_price_changes(spark, data_dir))})
+    return tables.read("store_price_history")
+
+
+def margin_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group and month: margin at the cost of the day and at today's cost."""
+    return prices.margin_restatement(load_model(spark, data_dir), _price_changes(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """How customers moved between segments in each of the last months."""
+    return customers.segment_migration(load_model(spark, data_dir), months)
+
+
+def visit_offer_backtest(spark: SparkSession, data_dir: str, start="2022-09-01", end="2022-09-30", added=3,
+                         max_churn=1500, max_discount_share=99, margin_share=15) -> DataFrame:
+    """A past visit campaign replayed: its offers and who reached the target."""
+    return offers.visit_offer_backtest(load_model(spark, data_dir), start, end, added, max_churn, max_discount_share, margin_share)
+
+
+def group_reward_budget_spend(spark: SparkSession, data_dir: str, campaigns=tuple(offers.CAMPAIGNS)) -> DataFrame:
+    """Per campaign and group: the reward budgets granted against the margin earned."""
+    return offers.group_reward_budget_spend(load_model(spark, data_dir), campaigns)

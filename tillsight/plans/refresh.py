@@ -1,133 +1,21 @@
-"""Jobs that write: applying delivery batches, storing the derived tables and
-producing the three offer kinds.
-
-Every write goes to a folder the caller names (normally under the shared
-folder of ``spark.checkpoint.dir``).  Each unit of work is written whole with
-``mode("overwrite")`` to its own path and then recorded in a small progress
-table, so a job stopped part-way and started again redoes at most the unit it
-was in and never appends a row twice.
+"""Jobs that write: the derived tables and the three offer kinds.
+
+Results go to lasting tables that change in one step (see ``lasting``).  A job
+that is stopped and started again keeps the tables it had finished.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import customers, facts, groups, offers, quality
+from tillsight.plans.lasting import TableSet, build
 from tillsight.sources import feed as feeds
-from tillsight.sources.tables import FEED_LINES_SCHEMA, SCHEMAS, Model
-
-
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _done_units(spark: SparkSession, progress_dir: str, column: str) -> set:
-    done = _read_or_none(spark, progress_dir)
-    if done is None:
-        return set()
-    return {r[0] for r in done.select(column).distinct().collect()}
-
-
-def _mark_done(spark: SparkSession, progress_dir: str, column: str, value) -> None:
-    spark.createDataFrame([(value,)], f"{column} {'string' if isinstance(value, str) else 'bigint'}").write.mode(
-        "append"
-    ).parquet(progress_dir)
-
-
-# ------------------------------------------------------------ deliveries
-
-
-def _accepted_for_batch(batch: DataFrame) -> dict[str, DataFrame]:
-    """Accepted typed rows of one delivery batch, with their (batch_id, line_no)."""
-    out = {}
-    for kind, (table, _) in feeds.KINDS.items():
-        cols = [f.name for f in SCHEMAS[table].fields]
-        ok = feeds.checked_lines(batch, kind).filter(F.col("reason").isNull())
-        out[table] = ok.select("line_id", "batch_id", "line_no", *cols)
-    return out
-
-
-def apply_deliveries(m: Model, feed_lines: DataFrame, target_dir: str) -> dict[str, DataFrame]:
-    """Apply every delivery batch not yet applied under ``target_dir``, then
-    write the current receipts, people and cards tables (receipt lines are
-    appended per batch and read as stored lines plus delivered lines).
-
-    The accepted rows and the quarantined lines of all pending batches are
-    written in one pass, partitioned by batch with dynamic partition
-    overwrite (a rerun replaces exactly those batches), and the batches are
-    then recorded as applied.  A restart skips recorded batches.  The current
-    tables are stored rows whose key was not delivered plus the latest
-    delivered row per key (highest batch, then line), and all stored receipt
-    lines plus each delivered line once.
-    """
-    spark = m.spark
-    progress = f"{target_dir}/progress"
-    applied = sorted(_done_units(spark, progress, "batch_id"))
-    pending = feed_lines.filter(~F.col("batch_id").isin(applied)) if applied else feed_lines
-    pending_ids = [r[0] for r in pending.select("batch_id").distinct().collect()]
-    if pending_ids:
-        writes = dict(_accepted_for_batch(pending))
-        writes["quarantine"] = feeds.feed_quarantine(pending)
-        for table, rows in writes.items():
-            folder = "quarantine" if table == "quarantine" else f"delivered/{table}"
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(f"{target_dir}/{folder}")
-            )
-        spark.createDataFrame([(b,) for b in sorted(pending_ids)], "batch_id bigint").write.mode(
-            "append"
-        ).parquet(progress)
-    current = current_tables(m, target_dir)
-    out = {}
-    for table, df in current.items():
-        if table == "receipt_lines":
-            # Lines are append-only: the delivered lines already sit in their
-            # batch folders, so the current table is a union, not a rewrite
-            # of the largest table.
-            out[table] = df
-            continue
-        df.write.mode("overwrite").parquet(f"{target_dir}/current/{table}")
-        out[table] = spark.read.parquet(f"{target_dir}/current/{table}")
-    return out
-
-
-def _delivered(spark: SparkSession, target_dir: str, table: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{target_dir}/delivered/{table}")
-
-
-def current_tables(m: Model, target_dir: str) -> dict[str, DataFrame]:
-    """The stored tables with every applied delivery merged in."""
-    spark = m.spark
-    out = {}
-    keys = {"receipts": "transaction_id", "people": "customer_id", "cards": "customer_card_id"}
-    for table, key in keys.items():
-        cols = [f.name for f in SCHEMAS[table].fields]
-        d = _delivered(spark, target_dir, table)
-        if d is None:
-            out[table] = m.table(table)
-            continue
-        winners = feeds.latest_per_key(d.select("batch_id", "line_no", *cols), key, cols)
-        out[table] = feeds.upsert(m.table(table), winners, key)
-    lines = _delivered(spark, target_dir, "receipt_lines")
-    cols = [f.name for f in SCHEMAS["receipt_lines"].fields]
-    out["receipt_lines"] = (
-        m.receipt_lines if lines is None else m.receipt_lines.unionByName(lines.dropDuplicates(["line_id"]).select(cols))
-    )
-    return out
-
-
-def quarantine_table(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{target_dir}/quarantine")
+from tillsight.sources.tables import FEED_LINES_SCHEMA, Model
 
 
 def merged_receipts(m: Model, feed_lines: DataFrame) -> DataFrame:
@@ -143,78 +31,56 @@ def merged_people(m: Model, feed_lines: DataFrame) -> tuple[DataFrame, DataFrame
     return people, cards
 
 
-def customer_profiles_after_feed(m: Model, feed_lines: DataFrame, target_dir: str) -> DataFrame:
-    """Apply deliveries, rebuild the customer table from the updated receipts
-    and cards, store it (replacing any earlier one) and return it."""
-    current = apply_deliveries(m, feed_lines, target_dir)
-    updated = m.with_tables(receipts=current["receipts"], cards=current["cards"])
-    customers.customer_profiles(updated).write.mode("overwrite").parquet(f"{target_dir}/customers")
-    return m.spark.read.parquet(f"{target_dir}/customers")
-
-
 # ------------------------------------------------------------ derived tables
 
 DERIVED_ORDER = ["purchase_history", "purchase_periods", "customer_profiles", "group_profiles"]
+PAIR = ["customer_id", "group_id"]
+# What offers need beside the derived tables: exact terms of visit intervals, discount steps and budgets.
+_CUSTOMER_TERMS = ["customer_id", "_distinct_times", "_span_micros"]
+_GROUP_TERMS = [*PAIR, "discount_step", "history_rows", "paid_total"]
+
 
+def derived_makers(m: Model, tables: TableSet) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each derived table and two tables of terms for offers, in an
+    order in which later ones read earlier ones as stored."""
+    s = m.with_tables()
+
+    def with_history() -> Model:
+        s._cache.setdefault("purchase_history", tables.read("purchase_history"))
+        return s
+
+    def with_groups() -> Model:
+        s.keep(groups.group_profiles_full)
+        return s
 
-def _derived_frames(m: Model) -> dict[str, DataFrame]:
-    """The four derived tables plus two helper tables with the exact values
-    offer jobs need (discount steps, history counts, visit-interval terms)."""
     return {
-        "purchase_history": facts.purchase_history(m),
-        "purchase_periods": facts.purchase_periods_full(m),
-        "customer_profiles": customers.customer_profiles(m).join(
-            customers.customer_features_full(m).select("customer_id", "_distinct_times", "_span_micros"),
-            "customer_id",
-        ),
-        "group_profiles": groups.group_profiles_full(m),
+        "purchase_history": lambda: facts.purchase_history(m),
+        "purchase_periods": lambda: facts.purchase_periods(s),
+        "customer_profiles": lambda: customers.customer_profiles(s),
+        "customer_terms": lambda: customers.customer_features_full(s).select(_CUSTOMER_TERMS),
+        "group_profiles": lambda: (with_history(), groups.group_profiles(with_groups()))[1],
+        "group_terms": lambda: (with_history(), groups.group_profiles_full(s))[1].select(_GROUP_TERMS),
     }
 
 
-def materialize_derived(m: Model, out_dir: str, resume: bool = False) -> DataFrame:
-    """Write the four derived tables in dependency order and report their
-    row counts.  A normal run replaces them; ``resume=True`` (a restart of a
-    stopped run) rebuilds only tables not yet recorded as finished."""
-    spark = m.spark
-    progress = f"{out_dir}/_finished"
-    if not resume:
-        # A new run starts with nothing finished, whatever an earlier one recorded.
-        spark.createDataFrame([], "table_name string").write.mode("overwrite").parquet(progress)
-    finished = _done_units(spark, progress, "table_name")
-    frames = _derived_frames(m)
-    for name in DERIVED_ORDER:
-        if name in finished:
-            continue
-        frames[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        _mark_done(spark, progress, "table_name", name)
-    counts = [
-        spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in DERIVED_ORDER
-    ]
-    return reduce(DataFrame.unionByName, counts)
-
-
-def with_stored_derived(m: Model, out_dir: str) -> Model:
-    """A bundle whose derived tables are read from ``out_dir`` instead of
-    being recomputed, for the offer jobs."""
-    spark = m.spark
-    ph = spark.read.parquet(f"{out_dir}/purchase_history")
-    pp = spark.read.parquet(f"{out_dir}/purchase_periods")
-    prof = spark.read.parquet(f"{out_dir}/customer_profiles")
-    gp = spark.read.parquet(f"{out_dir}/group_profiles")
+def materialize_derived(m: Model, tables: TableSet, inputs: str) -> DataFrame:
+    """Store the four derived tables of ``m`` and report their row counts.  A new
+    run replaces them; a run stopped over the same ``inputs`` is carried on."""
+    build(tables, inputs, derived_makers(m, tables))
+    return tables.row_counts(DERIVED_ORDER)
+
+
+def with_stored_derived(m: Model, tables: TableSet) -> Model:
+    """``m`` with its derived tables read from ``tables`` instead of made again."""
+    profiles = tables.read("customer_profiles")
+    features = profiles.select("customer_id", "customer_average_check", "customer_frequency", "customer_inactive_period", "customer_churn_rate")
     s = m.with_tables()
     s._cache.update(
         {
-            "purchase_history": ph,
-            "purchase_periods_full": pp,
-            "customer_profiles": prof.select(customers.PROFILE_COLUMNS),
-            "customer_features_full": prof.select(
-                "customer_id", "customer_average_check", "customer_frequency", "customer_inactive_period",
-                "customer_churn_rate", "_distinct_times", "_span_micros",
-            ),
-            "group_profiles_full": gp,
+            "purchase_history": tables.read("purchase_history"),
+            "customer_profiles": profiles,
+            "customer_features_full": features.join(tables.read("customer_terms"), "customer_id"),
+            "group_profiles_full": tables.read("group_profiles").join(tables.read("group_terms"), PAIR),
         }
     )
     return s
@@ -251,9 +117,13 @@ def _as_offer_rows(df: DataFrame, offer_type: str) -> DataFrame:
 CHECK_TERMS = {1: (1.5, 4, 61, 25), 2: (1.15, 3, 70, 30)}
 
 
+OFFER_KINDS = ["average_check", "visits", "cross_sell"]
+
+
 def offers_run(
     m: Model,
-    out_dir: str,
+    tables: TableSet,
+    inputs: str,
     method: int = 1,
     period=("2021-02-05", "2022-04-21"),
     n: int = 100,
@@ -263,35 +133,37 @@ def offers_run(
     cross_sell=(3, 1500, 1, 150, 150),
     strict: bool = False,
 ) -> DataFrame:
-    """Validate, store the derived tables, then produce and store the three
-    offer kinds and return their union.
+    """Validate ``m``, store its derived tables, make the three offer kinds from
+    them, store each and return their union.
 
     ``strict=True`` rejects the run when any load rule is broken; otherwise
     the validation summary is stored beside the offers for review.
-    ``check_terms`` replaces the method's entry in ``CHECK_TERMS``.
+    ``check_terms`` replaces the method's entry in ``CHECK_TERMS``.  A run that
+    was stopped is carried on if ``inputs`` and all parameters are the same.
     """
     if method not in CHECK_TERMS:
         raise ValueError(f"unknown target method {method!r}; use 1 (period) or 2 (count)")
-    spark = m.spark
     if strict:
         quality.strict_load(m)
-    else:
-        quality.validation_summary(m).write.mode("overwrite").parquet(f"{out_dir}/validation")
-    derived_dir = f"{out_dir}/derived"
-    materialize_derived(m, derived_dir)
-    s = with_stored_derived(m, derived_dir)
-    kinds = {
-        "average_check": offers.average_check_offers(
-            s, method, period[0], period[1], n, *(check_terms or CHECK_TERMS[method])
-        ),
-        "visits": offers.visit_offers(s, visits[0], visits[1], visits[2], *visit_limits),
-        "cross_sell": offers.cross_sell_offers(s, *cross_sell),
+    ready: list[Model] = []
+
+    def s() -> Model:
+        if not ready:
+            ready.append(with_stored_derived(m, tables))
+        return ready[0]
+
+    terms = check_terms or CHECK_TERMS[method]
+    makers = {
+        "validation": lambda: quality.validation_summary(m),
+        **derived_makers(m, tables),
+        "average_check": lambda: offers.average_check_offers(s(), method, period[0], period[1], n, *terms),
+        "visits": lambda: offers.visit_offers(s(), *visits, *visit_limits),
+        "cross_sell": lambda: offers.cross_sell_offers(s(), *cross_sell),
     }
-    for kind, df in kinds.items():
-        _as_offer_rows(df, kind).write.mode("overwrite").parquet(f"{out_dir}/offers/{kind}")
-    return reduce(
-        DataFrame.unionByName, [spark.read.parquet(f"{out_dir}/offers/{kind}") for kind in kinds]
-    ).select(OFFER_COLUMNS)
+    for kind in OFFER_KINDS:
+        makers[kind] = lambda kind=kind, make=makers[kind]: _as_offer_rows(make(), kind)
+    build(tables, f"{inputs} {(method, period, n, terms, visits, visit_limits, cross_sell)}", makers)
+    return reduce(DataFrame.unionByName, [tables.read(kind) for kind in OFFER_KINDS]).select(OFFER_COLUMNS)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

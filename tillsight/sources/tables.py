@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillsight.session import settled
+from tillsight.session import stored
 
 MONEY = T.DecimalType(24, 10)
 PRICE = T.DecimalType(20, 13)
@@ -91,6 +91,17 @@ TABLE_ORDER = [
     "as_of",
 ]
 
+PRICE_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("price_change_id", T.LongType()),
+        T.StructField("transaction_store_id", T.LongType()),
+        T.StructField("sku_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("sku_purchase_price", PRICE),
+        T.StructField("sku_retail_price", PRICE),
+    ]
+)
+
 FEED_LINES_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -169,9 +180,16 @@ class Model:
                 self._unstored.add(key)
         elif key in self._unstored:
             self._unstored.discard(key)
-            self._cache[key] = settled(self._cache[key])
+            self._cache[key] = stored(self._cache[key])
         return self._cache[key]
 
+    def keep(self, *derived) -> None:
+        """Store the tables of the ``derived`` functions now, since several
+        branches are about to read them."""
+        for build in derived:
+            build(self)
+            build(self)
+
 
 def load_model(spark: SparkSession, data_dir: str, strict: bool = False) -> Model:
     """Read the eight tables stored as Parquet under ``data_dir``.  With
