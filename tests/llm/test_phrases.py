@@ -47,8 +47,9 @@ def test_collocations_match_their_definition(spark, monkeypatch):
     rows = [(lang, t) for lang in ("en", None, "und", "") for t in texts(rng, 60)]
     rows += [("en", "one long passage that many documents share word for word"), ("en", None), ("xx", ""), (None, "...")] * 12
     df = spark.createDataFrame([(*r, 0) for r in rows], "lang string, text string, n long")
-    for size, top in ((12_000_000, 2000), (500, 7)):
+    for size, bits, top in ((3_000_000, 26, 2000), (500, 10, 7)):  # a small table lets rare pairs through
         monkeypatch.setattr(phrases, "SHARD_BYTES", size)
+        monkeypatch.setattr(phrases, "FILTER_BITS", bits)
         got = sorted(tuple(r) for r in phrases.collocations(df, top, 10).collect())
         assert got == by_definition(rows, 10, top)
     assert phrases.collocations(df.limit(0)).count() == 0
@@ -57,7 +58,7 @@ def test_collocations_match_their_definition(spark, monkeypatch):
 def test_a_long_text_of_one_phrase(spark):
     text = "again and " * 200_000
     got = phrases.collocations(spark.createDataFrame([("en", text)], "lang string, text string")).collect()
-    assert sorted((r.phrase, r.a) for r in got) == [("and again and", 199_999), ("again and again", 199_999)]
+    assert sorted((r.phrase, r.a) for r in got) == [("again and again", 199_999), ("and again and", 199_999)]
     assert {r.score for r in got} == {10**6 * 199_999**2 // 200_000**2}
 
 

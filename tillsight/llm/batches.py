@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -62,10 +64,27 @@ def span_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     """A 64-bit hash of the bytes from each ``start`` to its ``end``, the same in
     every process.  Spans are in the order of the text and don't overlap."""
     out = [np.empty(0, np.uint64)]
-    for at in range(0, len(start), 500_000):
-        first, last = start[at : at + 500_000], end[at : at + 500_000]
+    for at in range(0, len(start), 100_000):
+        first, last = start[at : at + 100_000], end[at : at + 100_000]
         base = first[0]
         part = text[base : last[-1]]
         sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(part.astype(np.uint64) + np.uint64(1)) * _power(len(part)))))
         out.append(mixed((sums[last - base] - sums[first - base]) * _power(len(part), inverse=True)[first - base]))
     return np.concatenate(out)
+
+
+def bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A table of 2 ** ``bits`` bits, set at the leading bits of all ``hashes``, a
+    column of 64-bit values.  Its size is fixed, so it can be sent to every task;
+    the fuller it is, the more other values it lets through."""
+    slots = hashes.toDF("hash").select(F.shiftrightunsigned("hash", 64 - bits).alias("slot"))
+    packed = slots.selectExpr("shiftright(slot, 6) as at", "shiftleft(1L, cast(slot & 63 as int)) as bit").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << (bits - 6), np.int64)
+    table[packed["at"].to_numpy()] = packed["bits"].to_numpy()
+    return table
+
+
+def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which ``hashes`` (unsigned) may be among those of ``table``."""
+    slot = (hashes >> np.uint64(65 - (64 * len(table)).bit_length())).astype(np.int64)
+    return (table[slot >> 6] >> (slot & 63)) & 1 == 1

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import MIX, by_size, mixed, word_hashes
+from tillsight.llm.batches import MIX, bit_table, by_size, in_table, mixed, word_hashes
 from tillsight.llm.components import components
 from tillsight.session import discard, stored
 
@@ -36,6 +36,7 @@ BINS = 337  # a prime over BANDS * ROWS, so that a probe with any step visits ev
 MOST_BITS = 22
 # Shingles are counted by this many hash slots, which tells common ones from rare ones at any corpus size.
 SLOTS = 1 << 18
+PICK_BITS = 26
 _PROBE = mixed(np.arange(1, BINS + 1, dtype=np.uint64))
 _FIRST, _STEP = (_PROBE % np.uint64(BINS)).astype(np.int64), (_PROBE >> np.uint64(32)).astype(np.int64) % (BINS - 1) + 1
 
@@ -108,17 +109,18 @@ def sketches(docs: DataFrame, n: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """print and shingles of the ``wanted`` sets (doc_id, print).  Where rows
-    repeat a doc_id, the print tells which of their texts is meant."""
+    """print and shingles of the ``wanted`` documents (doc_id) and of few others,
+    which a table of hashed ids of fixed size lets through.  No text travels."""
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(wanted.select(F.xxhash64("doc_id")), PICK_BITS))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in by_size(batches, "text", 2_000_000):
-            sets = shingle_sets(part.column("text").to_pylist(), n)
-            meant = [(p, s.view(np.int64)) for p, s, own in zip(part.column("print").to_pylist(), sets, prints(sets)) if p == own]
-            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in meant], pa.int64()), pa.array([s for _, s in meant], pa.list_(pa.int64()))], ["print", "shingles"])
+        for batch in batches:
+            picked = batch.filter(pa.array(in_table(shared.value, batch.column("picked").to_numpy().view(np.uint64))))
+            for part in by_size([picked], "text", 2_000_000):
+                sets = shingle_sets(part.column("text").to_pylist(), n)
+                yield pa.RecordBatch.from_arrays([pa.array(prints(sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["print", "shingles"])
 
-    named = docs.select("doc_id", "text").join(wanted.select(F.col("doc_id").alias("_id"), "print"), F.col("doc_id") == F.col("_id"))
-    return named.select("print", "text").mapInArrow(shingle, "print long, shingles array<long>")
+    return docs.select("text", F.xxhash64("doc_id").alias("picked")).mapInArrow(shingle, "print long, shingles array<long>").filter(F.size("shingles") > 0)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -159,17 +161,17 @@ def crowded_buckets(marked: DataFrame) -> DataFrame:
     return filed.groupBy("part").applyInPandas(crowded, "band long, print long")
 
 
-def slot_counts(sets: DataFrame) -> np.ndarray:
-    """How many shingles of ``sets`` fall into each of ``SLOTS`` hash slots."""
+def slot_counts(sets: DataFrame, pick) -> np.ndarray:
+    """How many shingles of the picked ``sets`` fall into each of ``SLOTS`` hash slots."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(SLOTS, np.int64)
-        for batch in batches:
+        for batch in pick(batches):
             found += np.bincount(batch.column("shingles").flatten().to_numpy() & (SLOTS - 1), minlength=SLOTS)
         filled = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(found[filled])], ["slot", "n"])
 
-    total = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total = sets.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, np.float32)
     counts[total["slot"].to_numpy()] = total["n"].to_numpy()
     return counts
@@ -184,11 +186,17 @@ def by_rare_shingles(placed: DataFrame, sets: DataFrame, percent: int) -> DataFr
     the first of both.  ``place`` tells how many shingles stand before it."""
     several = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     left = stored(placed.join(several, "band", "left_semi").groupBy("print").agg(*[F.first(c).alias(c) for c in ("bits", "size", "root")]))
-    open_sets = left.join(sets, "print")
-    counts = slot_counts(open_sets)
+    shared = sets.sparkSession.sparkContext.broadcast(bit_table(left.select(F.xxhash64("print")), PICK_BITS))
+    hashed = sets.select("print", "shingles", F.xxhash64("print").alias("picked"))
 
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            yield batch.filter(pa.array(in_table(shared.value, batch.column("picked").to_numpy().view(np.uint64))))
+
+    counts = slot_counts(hashed, pick)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pick(batches):
             bands, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for shingles in batch.column("shingles"):
                 s = shingles.values.to_numpy()
@@ -196,10 +204,9 @@ def by_rare_shingles(placed: DataFrame, sets: DataFrame, percent: int) -> DataFr
                 bands.append(s[np.lexsort((s, counts[s & (SLOTS - 1)]))[:reach]])
                 places.append(np.arange(reach))
             row = np.repeat(np.arange(batch.num_rows), [len(b) for b in bands[1:]])
-            own = [batch.column(c).take(pa.array(row)) for c in ("print", "bits", "size", "root")]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(bands)), *own, pa.array(np.concatenate(places))], ["band", "print", "bits", "size", "root", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(bands)), batch.column("print").take(pa.array(row)), pa.array(np.concatenate(places))], ["band", "print", "place"])
 
-    return open_sets.mapInArrow(file, "band long, print long, bits long, size long, root long, place long")
+    return hashed.mapInArrow(file, "band long, print long, place long").join(left, "print").select("band", "print", "bits", "size", "root", "place")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import MIX, by_size, mixed, span_hashes
+from tillsight.llm.batches import MIX, bit_table, by_size, in_table, mixed, span_hashes
 from tillsight.session import settled
 
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 3_000_000
 SENT_ROWS = 100_000
 FILTER_BITS = 26
 # What a byte does: 0 belongs to a word, 1 parts words (blank, tab), 2 parts pieces (. , ; : ! ? and line ends).
@@ -54,15 +54,15 @@ class Words:
         self.pairs = mixed(self.hash[:-1] * MIX + self.hash[1:])
 
 
-def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+def by_language(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[str, Words]]:
     """Gather the texts of a task into shards of one language."""
     held: dict[str, list[bytes]] = {}
     size = 0
-    for part in (p for batch in batches for p in by_size([batch], "text", SHARD_BYTES // 4)):
+    for part in (p for batch in batches for p in by_size([batch], "text", max(1, shard_bytes // 4))):
         for lang, text in zip(part.column("lang").to_pylist(), part.column("text").cast(pa.binary()).to_pylist()):
             held.setdefault(lang, []).append(text)
             size += len(text)
-        if size > SHARD_BYTES:
+        if size > shard_bytes:
             yield from ((lang, Words(lang, texts)) for lang, texts in held.items())
             held, size = {}, 0
     yield from ((lang, Words(lang, texts)) for lang, texts in held.items())
@@ -71,24 +71,16 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]
 def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
     """A table of 2 ** FILTER_BITS bits that is set at the hash of every word and
     pair of words found ``least`` times, and at few others."""
+    shard_bytes = SHARD_BYTES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in by_language(batches):
+        for _, words in by_language(batches, shard_bytes):
             found, n = np.unique(np.concatenate((words.hash, words.pairs[words.joined])), return_counts=True)
             counted = pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
             yield from (counted.slice(at, SENT_ROWS) for at in range(0, len(n), SENT_ROWS))
 
     often = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    packed = often.select(slot.alias("slot")).selectExpr("shiftright(slot, 6) as at", "shiftleft(1L, cast(slot & 63 as int)) as bit").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[packed["at"].to_numpy()] = packed["bits"].to_numpy()
-    return table
-
-
-def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    return (table[slot >> 6] >> (slot & 63)) & 1 == 1
+    return bit_table(often.select("gram"), FILTER_BITS)
 
 
 def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
@@ -149,13 +141,16 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFra
     . , ; : ! ? or a line end.  A null lang counts as 'und', a null text as empty."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
     shared = docs.sparkSession.sparkContext.broadcast(frequent_slots(texts, least))
+    shard_bytes = SHARD_BYTES
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in by_language(batches):
+        for lang, words in by_language(batches, shard_bytes):
             if not len(words.start):
                 continue
-            kept = np.flatnonzero(in_table(shared.value, words.hash))
-            follows = np.append(words.joined & in_table(shared.value, words.pairs), False)
+            often = in_table(shared.value, words.hash)
+            kept = np.flatnonzero(often)
+            # The table may take a rare pair for a frequent one, but not next to a word that is left out.
+            follows = np.append(words.joined & often[1:] & in_table(shared.value, words.pairs), False)
             # A mark stands behind every word that starts no frequent pair.
             names, first, own = np.unique(words.hash[kept], return_index=True, return_inverse=True)
             ends = ~follows[kept]
