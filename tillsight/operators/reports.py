@@ -1,11 +1,8 @@
-"""Sales reports and data-issue reports over the fact tables, and their
-approximate (sketch-based) variants for very large histories.
+"""Sales reports and data-issue reports over the fact tables.
 
 All are aggregates with map-side partial aggregation; distinct counts use
 Spark's two-phase distinct aggregation, which removes duplicates before the
-final shuffle.  The approximate variants replace the distinct count with a
-HyperLogLog++ sketch and fall back to the exact count only for the small keys
-where exact counts are required, so the exact work stays bounded.
+final shuffle.
 """
 
 from __future__ import annotations
