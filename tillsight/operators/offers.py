@@ -349,7 +349,7 @@ def cross_sell_groups_per_customer(
     )
 
 
-def _priced_catalog(m: Model) -> DataFrame:
+def priced_catalog(m: Model) -> DataFrame:
     """Store price rows with both prices, their SKU's group and price margin.
     Catalog-sized: it does not grow with customers or receipts."""
     return (
@@ -375,7 +375,7 @@ def best_margin_sku(m: Model, n_groups=3, max_churn=1500, max_stability=1) -> Da
     """Per cross-sell pair: the top price margin of the group at the primary
     store, then (as the legacy rules do) the largest SKU of the group with
     that margin at any store."""
-    cat = _priced_catalog(m)
+    cat = priced_catalog(m)
     top = cat.groupBy(F.col("transaction_store_id").alias("store"), "group_id").agg(F.max("margin").alias("margin"))
     sku = cat.groupBy("group_id", "margin").agg(F.max("sku_id").alias("sku_id"))
     pairs = _with_primary_store(m, cross_sell_groups(m, n_groups, max_churn, max_stability))
@@ -385,7 +385,7 @@ def best_margin_sku(m: Model, n_groups=3, max_churn=1500, max_stability=1) -> Da
 def best_margin_sku_same_store(m: Model, n_groups=3, max_churn=1500, max_stability=1) -> DataFrame:
     """Per customer's own cross-sell group: the highest-margin SKU stocked at
     the primary store, chosen within that store (ties: larger SKU id)."""
-    cat = _priced_catalog(m)
+    cat = priced_catalog(m)
     best = cat.groupBy(F.col("transaction_store_id").alias("store"), "group_id").agg(
         F.max(F.struct("margin", "sku_id")).alias("_b")
     )

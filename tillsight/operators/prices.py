@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.exprs import month_start
+from tillsight.functions.exprs import month_start, safe_div
 from tillsight.sources.tables import PRICE, QUANTITY, SUM_MONEY, Model, difference
 
 LISTING = ["transaction_store_id", "sku_id"]
@@ -40,18 +40,22 @@ def _cost_on(day: Column) -> Column:
     return F.get(past, F.size(past) - 1)["sku_purchase_price"]
 
 
+def _timed_lines(m: Model) -> DataFrame:
+    """Receipt lines with the time and store of their receipt, if it has a time.
+    Repeated receipts don't multiply them."""
+    receipts = m.receipts.groupBy("transaction_id").agg(F.min(F.struct("transaction_datetime", "transaction_store_id")).alias("_r"))
+    return m.receipt_lines.join(receipts.select("transaction_id", "_r.*").filter("transaction_datetime is not null"), "transaction_id")
+
+
 def margin_restatement(m: Model, changes: DataFrame) -> DataFrame:
     """Per product group and month: the margin at the cost valid on the day of
     each receipt and at the cost valid on the analysis date.
 
     Every line of a timed receipt counts once.  A line without one of the costs or
     an amount paid is in ``uncosted_count`` only."""
-    # Repeated receipts or products would multiply lines.
-    receipts = m.receipts.groupBy("transaction_id").agg(F.min(F.struct("transaction_datetime", "transaction_store_id")).alias("_r"))
-    timed = receipts.select("transaction_id", "_r.*").filter("transaction_datetime is not null")
     known = F.col("sku_amount").isNotNull() & F.col("sku_summ_paid").isNotNull()
     daily = (
-        m.receipt_lines.join(timed, "transaction_id")
+        _timed_lines(m)
         .groupBy(*LISTING, F.to_date("transaction_datetime").alias("_day"))
         .agg(
             F.count(F.lit(1)).alias("_lines"),
@@ -64,6 +68,7 @@ def margin_restatement(m: Model, changes: DataFrame) -> DataFrame:
     priced = daily.join(lists, LISTING, "left").select(
         "*", _cost_on(F.col("_day")).cast(PRICE).alias("_then"), _cost_on(F.lit(m.analysis_time.date())).cast(PRICE).alias("_now")
     )
+    # Repeated products would multiply lines.
     groups = m.products.groupBy("sku_id").agg(F.min("group_id").alias("group_id"))
     costed = F.col("_then").isNotNull() & F.col("_now").isNotNull() & (F.col("_known") > 0)
     total = priced.join(groups, "sku_id", "left").groupBy("group_id", month_start("_day").alias("sale_month")).agg(
@@ -86,7 +91,38 @@ def margin_restatement(m: Model, changes: DataFrame) -> DataFrame:
     )
 
 
-# What the two queries return, as DuckDB statements.
+def price_change_effect(m: Model, changes: DataFrame, days: int = 28) -> DataFrame:
+    """Per change of a shelf price before the analysis date: the quantity sold in the
+    ``days`` before and after it, and how demand per day changed.
+
+    Periods are cut short where another price begins, and at the analysis date.
+    Changes from or to an unknown price are left out.  Each change is spread over its
+    days, which meet one row of sales each, so no SKU gathers in one task."""
+    today = F.lit(m.analysis_time.date())
+    order = Window.partitionBy(*LISTING).orderBy("valid_from")
+    history = store_price_history(changes).select("*", F.lag("valid_from").over(order).alias("_earlier"), F.lag("sku_retail_price").over(order).alias("old_price"))
+    changed = history.filter((F.col("valid_from") < today) & (F.col("old_price") != F.col("sku_retail_price"))).select(
+        *LISTING,
+        "valid_from",
+        "old_price",
+        F.col("sku_retail_price").alias("new_price"),
+        F.least(F.lit(days), F.datediff("valid_from", "_earlier")).alias("days_before"),
+        F.least(F.lit(days), F.datediff("valid_to", "valid_from") + 1, F.datediff(today, "valid_from")).alias("days_after"),
+    )
+    sold = _timed_lines(m).groupBy(*LISTING, F.to_date("transaction_datetime").alias("_day")).agg(F.sum("sku_amount").alias("_amount"))
+    spread = changed.select("*", F.explode(F.sequence(-F.col("days_before"), F.col("days_after") - 1)).alias("_offset")).withColumn("_day", F.date_add("valid_from", F.col("_offset")))
+
+    def amount(side):
+        return F.coalesce(F.sum(F.when(side, F.col("_amount"))), F.lit(0)).cast(SUM_MONEY)
+
+    total = spread.join(sold, [*LISTING, "_day"], "left").groupBy(*changed.columns).agg(
+        amount(F.col("_offset") < 0).alias("amount_before"), amount(F.col("_offset") >= 0).alias("amount_after")
+    )
+    after, before = (F.col(f"amount_{side}").cast("double") / F.col(f"days_{side}") for side in ("after", "before"))
+    return total.withColumn("demand_ratio", safe_div(after, before))
+
+
+# What the queries return, as DuckDB statements.
 STORE_PRICE_HISTORY_SQL = """
 WITH held AS (
   SELECT * FROM store_price_changes WHERE valid_from IS NOT NULL
@@ -120,3 +156,28 @@ total AS (
 )
 SELECT *, paid_amount - cost_then AS margin_then, paid_amount - cost_now AS margin_now FROM total
 """
+
+PRICE_CHANGE_EFFECT_SQL = f"""
+WITH history AS (
+  SELECT *, lag(valid_from) OVER w AS earlier, lag(sku_retail_price) OVER w AS old_price, (SELECT CAST(analysis_formation AS DATE) FROM as_of) AS today
+  FROM ({STORE_PRICE_HISTORY_SQL}) WINDOW w AS (PARTITION BY transaction_store_id, sku_id ORDER BY valid_from)
+),
+changed AS (
+  SELECT transaction_store_id, sku_id, valid_from, old_price, sku_retail_price AS new_price,
+         CAST(least(28, valid_from - earlier) AS INTEGER) AS days_before,
+         CAST(least(28, valid_to - valid_from + 1, today - valid_from) AS INTEGER) AS days_after
+  FROM history WHERE valid_from < today AND old_price <> sku_retail_price
+),
+sold AS (
+  SELECT r.transaction_store_id, l.sku_id, CAST(r.transaction_datetime AS DATE) AS day, l.sku_amount
+  FROM receipt_lines l JOIN receipts r USING (transaction_id)
+),
+total AS (
+  SELECT c.*, CAST(coalesce(sum(sku_amount) FILTER (day < valid_from), 0) AS DECIMAL(38, 10)) AS amount_before,
+         CAST(coalesce(sum(sku_amount) FILTER (day >= valid_from), 0) AS DECIMAL(38, 10)) AS amount_after
+  FROM changed c LEFT JOIN sold s ON s.transaction_store_id = c.transaction_store_id AND s.sku_id = c.sku_id
+       AND day >= valid_from - days_before AND day < valid_from + days_after
+  GROUP BY ALL
+)
+SELECT *, (amount_after::DOUBLE / days_after) / nullif(amount_before::DOUBLE / days_before, 0) AS demand_ratio FROM total
+"""

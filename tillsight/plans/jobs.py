@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import customers, facts, groups, offers, prices, quality, reports
+from tillsight.operators import baskets, campaigns, customers, facts, groups, offers, prices, quality, reports
 from tillsight.plans import current, loading, refresh
 from tillsight.plans.lasting import TableSet, build, fingerprint, lasting_dir
 from tillsight.session import job_dir
@@ -557,3 +557,23 @@ def visit_offer_backtest(spark: SparkSession, data_dir: str, start="2022-09-01",
 def group_reward_budget_spend(spark: SparkSession, data_dir: str, campaigns=tuple(offers.CAMPAIGNS)) -> DataFrame:
     """Per campaign and group: the reward budgets granted against the margin earned."""
     return offers.group_reward_budget_spend(load_model(spark, data_dir), campaigns)
+
+
+def price_change_effect(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Per change of a shelf price: quantity sold per day before and after."""
+    return prices.price_change_effect(load_model(spark, data_dir), _price_changes(spark, data_dir), days)
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which SKUs sell together, as if-then rules."""
+    return baskets.basket_rules(load_model(spark, data_dir).receipt_lines)
+
+
+def new_group_offers(spark: SparkSession, data_dir: str, n_groups: int = 3) -> DataFrame:
+    """Per customer: groups they never bought but similar buyers do."""
+    return campaigns.new_group_offers(load_model(spark, data_dir), n_groups)
+
+
+def campaign_list(spark: SparkSession, data_dir: str, control_share: float = 0.1, seed: int = 1) -> DataFrame:
+    """One final offer per customer, with a random control group."""
+    return campaigns.campaign_list(load_model(spark, data_dir), control_share=control_share, seed=seed)
