@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import baskets, campaigns, customers, facts, groups, offers, prices, quality, reports
+from tillsight.operators import baskets, campaigns, customers, facts, groups, offers, persons, prices, quality, reports
 from tillsight.plans import current, loading, refresh
 from tillsight.plans.lasting import TableSet, build, fingerprint, lasting_dir
 from tillsight.session import job_dir
@@ -577,3 +577,25 @@ def new_group_offers(spark: SparkSession, data_dir: str, n_groups: int = 3) -> D
 def campaign_list(spark: SparkSession, data_dir: str, control_share: float = 0.1, seed: int = 1) -> DataFrame:
     """One final offer per customer, with a random control group."""
     return campaigns.campaign_list(load_model(spark, data_dir), control_share=control_share, seed=seed)
+
+
+def _persons(spark: SparkSession, data_dir: str) -> TableSet:
+    """The persons behind all customer ids and the cards they own, brought up to date."""
+    m, tables = load_model(spark, data_dir), _tables(spark, data_dir, "persons")
+    makers = {
+        "persons": lambda: persons.persons(m.people, m.cards),
+        "cards": lambda: persons.cards_by_person(m.cards, tables.read("persons")),
+    }
+    build(tables, fingerprint(spark, data_dir, ["people", "cards"]), makers)
+    return tables
+
+
+def unify_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer id: the person behind it.  Also stores the cards with the person
+    as their owner (see ``cards_by_person``)."""
+    return _persons(spark, data_dir).read("persons")
+
+
+def cards_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards owned by persons, to use in place of the cards table."""
+    return _persons(spark, data_dir).read("cards", SCHEMAS["cards"])
