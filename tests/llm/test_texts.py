@@ -10,8 +10,8 @@ import pytest
 import tiktoken
 
 from tillsight.llm import bpe, language, near, quality, repeats, rules
-from tillsight.llm import components as graph
-from tillsight.llm.components import components
+from tillsight.operators import components as graph
+from tillsight.operators.components import components
 
 ODD = [None, "", " \n\t ", "word", "two words", "é" * 300, "naïve Straße 東京 \u00a0 x", "a\x00b \x1c c", "ha " * 400, "𝔘nicode 🙂 !!"]
 
