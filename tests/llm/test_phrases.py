@@ -55,6 +55,13 @@ def test_collocations_match_their_definition(spark, monkeypatch):
     assert phrases.collocations(df.limit(0)).count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_are_left_out(spark):
+    df = spark.createDataFrame([("en", t) for t in ["a b"] * 9 + ["b c"] * 9 + ["a b c"]], "lang string, text string")
+    table = phrases.frequent_slots(df, 10, 3)
+    one, two, three = phrases.Words("en", [b"a b c"]).grams(3)
+    assert phrases.in_table(table, np.concatenate((one, two))).all() and not phrases.in_table(table, three).any()
+
+
 def test_a_long_text_of_one_phrase(spark):
     text = "again and " * 200_000
     got = phrases.collocations(spark.createDataFrame([("en", text)], "lang string, text string")).collect()

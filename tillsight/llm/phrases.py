@@ -9,14 +9,16 @@ intervals that they fall into are the longer phrases.  In suffix order an interv
 also lies within that of its words but the last, which is the extension to the
 right.  The counts of all shards are added up.
 
-Nearly all sequences of two or three words are rare.  Pairs are counted first, by
-their hashes, and a phrase with a rare pair in it needs no row of its own.
+Nearly all sequences of two or three words are rare.  They are counted first, by
+their hashes, and a rare one needs no row of its own.  Hashes travel in packed
+arrays, one for each range of hashes, since there are nearly as many as words.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ from tillsight.session import settled
 SHARD_BYTES = 3_000_000
 SENT_ROWS = 100_000
 FILTER_BITS = 26
+HELD_GRAMS = 4_000_000
+# Hashes of phrases are counted by their leading 42 bits: the first 10 name a range, the others stand in 32-bit arrays.
+RANGE_BITS, GRAM_BITS = 10, 32
 # What a byte does: 0 belongs to a word, 1 parts words (blank, tab), 2 parts pieces (. , ; : ! ? and line ends).
 _ROLE = np.zeros(256, np.uint8)
 _ROLE[[32, 9]] = 1
@@ -51,7 +56,21 @@ class Words:
         self.joined = piece[1:] == piece[:-1]
         own = np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64)
         self.hash = mixed(span_hashes(self.text, self.start, self.end) ^ own)
-        self.pairs = mixed(self.hash[:-1] * MIX + self.hash[1:])
+        self.pairs = longer(self.hash[:-1], self.hash[1:])
+
+    def grams(self, longest: int) -> Iterator[np.ndarray]:
+        """The hashes of all phrases of one word, two words and so on."""
+        yield self.hash
+        phrase, whole = self.hash, np.ones(len(self.hash), bool)
+        for length in range(2, longest + 1):
+            phrase = longer(phrase[:-1], self.hash[length - 1 :])
+            whole = whole[:-1] & self.joined[length - 2 :]
+            yield phrase[whole]
+
+
+def longer(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of each ``phrase`` with a ``word`` behind it, from both hashes."""
+    return mixed(phrase * MIX + word)
 
 
 def by_language(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[str, Words]]:
@@ -68,19 +87,44 @@ def by_language(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator
     yield from ((lang, Words(lang, texts)) for lang, texts in held.items())
 
 
-def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
-    """A table of 2 ** FILTER_BITS bits that is set at the hash of every word and
-    pair of words found ``least`` times, and at few others."""
-    shard_bytes = SHARD_BYTES
+def packed_counts(grams: np.ndarray, least: int) -> pa.RecordBatch:
+    """Count equal hashes and pack them by range: the hashes within the range in
+    order, and their counts, of which none above ``least`` matters."""
+    found, n = np.unique(grams >> np.uint64(64 - RANGE_BITS - GRAM_BITS), return_counts=True)
+    n = np.minimum(n, least).astype(np.uint32)
+    cuts = np.searchsorted(found, np.arange(1, 1 << RANGE_BITS, dtype=np.uint64) << np.uint64(GRAM_BITS))
+    packed = [[part.tobytes() for part in np.split(column, cuts)] for column in (found.astype(np.uint32), n)]
+    return pa.RecordBatch.from_arrays([pa.array(range(1 << RANGE_BITS), pa.int32()), *(pa.array(p, pa.binary()) for p in packed)], ["range", "grams", "n"])
+
+
+def frequent_slots(texts: DataFrame, least: int, longest: int) -> np.ndarray:
+    """A table of 2 ** FILTER_BITS bits that is set at the hash of every phrase of
+    up to ``longest`` words found ``least`` times, and at few others."""
+    shard_bytes, most = SHARD_BYTES, HELD_GRAMS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for _, words in by_language(batches, shard_bytes):
-            found, n = np.unique(np.concatenate((words.hash, words.pairs[words.joined])), return_counts=True)
-            counted = pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
-            yield from (counted.slice(at, SENT_ROWS) for at in range(0, len(n), SENT_ROWS))
-
-    often = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    return bit_table(often.select("gram"), FILTER_BITS)
+            for grams in words.grams(longest):
+                held.append(grams)
+                size += len(grams)
+            if size > most:
+                yield packed_counts(np.concatenate(held), least)
+                held, size = [], 0
+        if size:
+            yield packed_counts(np.concatenate(held), least)
+
+    def add(packed: pa.Table) -> pa.Table:
+        grams, n = (np.frombuffer(b"".join(packed[name].to_pylist()), np.uint32).astype(np.uint64) for name in ("grams", "n"))
+        both = np.sort(grams << np.uint64(32) | n)
+        grams = both >> np.uint64(32)
+        first = np.flatnonzero(np.diff(grams, prepend=np.uint64(1 << 32)))
+        often = grams[first[np.add.reduceat(both & np.uint64(0xFFFFFFFF), first) >= least]] if len(first) else grams
+        whole = (np.uint64(packed["range"][0].as_py() << GRAM_BITS) | often) << np.uint64(64 - RANGE_BITS - GRAM_BITS)
+        return pa.table({"gram": whole.view(np.int64)})
+
+    packed = texts.mapInArrow(count, "range int, grams binary, n binary")
+    return bit_table(packed.groupBy("range").applyInArrow(add, "gram long"), FILTER_BITS)
 
 
 def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
@@ -140,7 +184,7 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFra
     lower-cased; blanks and tabs part words, and no phrase reaches over one of
     . , ; : ! ? or a line end.  A null lang counts as 'und', a null text as empty."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_slots(texts, least))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_slots(texts, least, longest))
     shard_bytes = SHARD_BYTES
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +207,9 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFra
             spelled = [text[a:b] for a, b in zip(words.start[kept[first]].tolist(), words.end[kept[first]].tolist())]
             yield _rows(lang, 0, [b""], np.array([len(words.start)]))
             for length, (place, n) in enumerate(phrases_of(symbols, marks, longest) if len(kept) else (), 1):
-                parts = [(symbols[place + i] - marks).tolist() for i in range(length)]
+                parts = [symbols[place + i] - marks for i in range(length)]
+                often = in_table(shared.value, reduce(longer, [names[part] for part in parts]))
+                parts, n = [part[often].tolist() for part in parts], n[often]
                 for start in range(0, len(n), SENT_ROWS):
                     some = [p[start : start + SENT_ROWS] for p in parts]
                     yield _rows(lang, length, [b" ".join([spelled[i] for i in ids]) for ids in zip(*some)], n[start : start + SENT_ROWS])
