@@ -17,6 +17,12 @@ def test_match_their_statements(spark, folder, job, sql):
     assert_same_rows(job(spark, sf_dir(folder)), duck_for(sf_dir(folder)), sql)
 
 
+def test_new_groups_are_scored_tile_by_tile(spark, monkeypatch):
+    monkeypatch.setattr(campaigns, "CELLS", 200)
+    monkeypatch.setattr(campaigns, "LISTED", 300)
+    assert_same_rows(jobs.new_group_offers(spark, sf_dir("sf0.001")), duck_for(sf_dir("sf0.001")), campaigns.NEW_GROUP_OFFERS_SQL)
+
+
 def brute_force_rules(lines, needed, min_lift):
     held = defaultdict(set)
     for receipt, sku in lines:

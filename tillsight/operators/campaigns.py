@@ -3,9 +3,12 @@ offer per customer with a control group to measure the campaign against."""
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,63 @@ from tillsight.operators.facts import PURCHASE_PERIODS_SQL, purchase_periods
 from tillsight.session import stored
 from tillsight.sources.tables import Model
 
+# A task holds the likeness of some groups to all others, in so many cells, and the lists of some customers, with so many groups.
+CELLS = 8_000_000
+LISTED = 2_000_000
+
+
+def likeness_scores(lists: DataFrame, n_groups: int) -> DataFrame:
+    """Per customer at least the ``n_groups`` best of the groups they never bought:
+    customer_id, group_id and the score in ``billionths``, rounded half up.
+
+    ``lists`` has a row per customer with the ``groups`` they bought, in order.
+    Customers times groups are far more than either, so these scores never become
+    rows: groups are dealt into tiles and customers into slices, and a task scores
+    one slice on one tile and keeps the best."""
+    sizes = lists.select(F.explode("groups").alias("group_id")).groupBy("group_id").agg(F.count(F.lit(1)).alias("buyers")).orderBy("group_id").toArrow()
+    names, buyers = (sizes[c].to_numpy() for c in ("group_id", "buyers"))
+    width = max(1, CELLS // max(1, len(names)))
+    tiles, slices = max(1, math.ceil(len(names) / width)), max(1, math.ceil(int(buyers.sum()) / LISTED))
+
+    def listed(part: pa.Table) -> list[np.ndarray]:
+        """The groups of each customer, by their places in ``names``."""
+        column = part["groups"].combine_chunks()
+        return np.split(np.searchsorted(names, column.flatten().to_numpy()), np.cumsum(column.value_lengths().to_numpy())[:-1])
+
+    def count(part: pa.Table) -> pa.Table:
+        first = part["tile"][0].as_py() * width
+        both = np.zeros((min(width, len(names) - first), len(names)), np.int32)
+        for groups in listed(part):
+            here = groups[slice(*np.searchsorted(groups, (first, first + width)))]
+            both[np.ix_(here - first, groups)] += 1
+        return pa.table({"place": pa.array(range(first, first + len(both)), pa.int32()), "both": pa.array([row.tobytes() for row in both], pa.binary())})
+
+    def add(part: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(row, np.int32) for row in part["both"].to_pylist())
+        return pa.table({"place": part["place"][:1], "both": pa.array([total.tobytes()], pa.binary())})
+
+    def score(customers: pa.Table, counts: pa.Table) -> pa.Table:
+        places = counts["place"].to_numpy()
+        both = np.stack([np.frombuffer(row, np.int32) for row in counts["both"].to_pylist()], axis=1)
+        alike = both / np.sqrt(buyers[:, None] * buyers[places])
+        kept = []
+        for groups in listed(customers) if customers.num_rows else ():
+            mean = np.floor(alike[groups].sum(axis=0) / len(groups) * 1e9 + 0.5).astype(np.int64)
+            mean[np.isin(places, groups)] = 0
+            order = mean << 32 | len(names) - places  # ties go to the smaller group
+            best = np.argpartition(order, -n_groups)[-n_groups:] if n_groups < len(order) else np.arange(len(order))
+            best = best[mean[best] > 0]
+            kept.append((names[places[best]], mean[best]))
+        owner = np.repeat(customers["customer_id"].to_numpy(), np.array([len(found) for found, _ in kept], np.int64))
+        group, mean = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*kept) if kept else ((), ())))
+        return pa.table({"customer_id": owner, "group_id": group, "billionths": mean})
+
+    dealt = lists.select("*", F.pmod(F.xxhash64("customer_id"), F.lit(slices)).cast("int").alias("slice"), F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"))
+    counted = dealt.groupBy("tile", "slice").applyInArrow(count, "place int, both binary").groupBy("place").applyInArrow(add, "place int, both binary")
+    spread = counted.select("*", F.floor(F.col("place") / width).cast("int").alias("tile"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    return dealt.groupBy("tile", "slice").cogroup(spread.groupBy("tile", "slice")).applyInArrow(score, "customer_id long, group_id long, billionths long")
+
+
 def new_group_offers(m: Model, n_groups: int = 3) -> DataFrame:
     """Per customer: the ``n_groups`` groups they never bought that are most like
     those they did, with the SKU of the highest price margin at their primary store.
@@ -22,21 +82,8 @@ def new_group_offers(m: Model, n_groups: int = 3) -> DataFrame:
     Two groups are alike if the same customers buy them (cosine of their buyers).
     The score is the mean likeness to all groups the customer bought."""
     bought = purchase_periods(m).filter("customer_id is not null").select("customer_id", "group_id")
-    bought = m.memo("bought_groups", lambda: stored(bought))
-    sizes = bought.groupBy("group_id").agg(F.count(F.lit(1)).alias("_buyers"))
-    # A customer has one row per group, so pairs are bounded by the catalog.
-    both = bought.join(bought.select("customer_id", F.col("group_id").alias("_other")), "customer_id").filter("group_id != _other").groupBy("group_id", "_other").agg(F.count(F.lit(1)).alias("_both"))
-    alike = both.join(sizes, "group_id").join(sizes.select(F.col("group_id").alias("_other"), F.col("_buyers").alias("_others")), "_other").select(
-        "group_id", "_other", (F.col("_both") / F.sqrt(F.col("_buyers") * F.col("_others"))).alias("_likeness")
-    )
-    counts = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_groups"))
-    likeness = bought.join(alike, "group_id").groupBy("customer_id", F.col("_other").alias("group_id")).agg(F.sum("_likeness").alias("_sum"))
-    scored = (
-        likeness.join(bought, ["customer_id", "group_id"], "left_anti")
-        .join(counts, "customer_id")
-        .select("customer_id", "group_id", F.round(F.col("_sum") / F.col("_groups"), 9).alias("score"))
-        .filter("score > 0")
-    )
+    lists = stored(bought.groupBy("customer_id").agg(F.array_sort(F.collect_list("group_id")).alias("groups")))
+    scored = likeness_scores(lists, n_groups).select("customer_id", "group_id", F.round(F.col("billionths") / 1e9, 9).alias("score"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "group_id")
     kept = scored.withColumn("group_rank", F.row_number().over(best_first)).filter(F.col("group_rank") <= n_groups)
     shelf = offers.priced_catalog(m).groupBy(F.col("transaction_store_id").alias("customer_primary_store"), "group_id").agg(F.max(F.struct("margin", "sku_id")).alias("_best"))
