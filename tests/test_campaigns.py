@@ -53,6 +53,13 @@ def test_rules_of_any_size_match_brute_force(spark):
     assert baskets.basket_rules(lines.limit(0)).collect() == []
 
 
+def test_a_task_makes_baskets_of_a_bounded_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "TASK_LINES", 100)
+    rows = [(n // 3, n % 7, None, None, None, None) for n in range(3000)]
+    made = baskets.receipt_baskets(spark.createDataFrame(rows, SCHEMAS["receipt_lines"]))
+    assert made.rdd.getNumPartitions() == 30 and made.count() == 1000
+
+
 def test_rules_of_stored_receipts_match_brute_force(spark):
     lines = load_model(spark, sf_dir("sf0.001")).receipt_lines
     got = found_rules(baskets.basket_rules(lines, min_baskets=3))

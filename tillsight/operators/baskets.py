@@ -9,12 +9,24 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TASK_LINES = 200_000
+
 
 def _whole(count: Column) -> Column:
     """A count that a ratio was made of, as a decimal whose products stay exact."""
     return F.round(count).cast("decimal(15,0)")
 
 
+def receipt_baskets(lines: DataFrame) -> DataFrame:
+    """The set of SKUs of each receipt: transaction_id, items.
+
+    Lines are dealt out by receipt before sets are made of them, ``TASK_LINES`` to a
+    task: sets of a whole file, most of them still in parts, would fill its memory."""
+    known = lines.select("transaction_id", "sku_id").filter("transaction_id is not null and sku_id is not null")
+    tasks = max(1, math.ceil(known.count() / TASK_LINES))
+    return known.repartition(tasks, "transaction_id").groupBy("transaction_id").agg(F.collect_set("sku_id").alias("items"))
+
+
 def basket_rules(lines: DataFrame, min_share: float = 0.0001, min_baskets: int = 5, min_lift: float = 1.5) -> DataFrame:
     """Rules "who buys the antecedent also buys the consequent" from all SKU sets
     that at least ``min_baskets`` receipts and ``min_share`` of them hold.
@@ -22,7 +34,7 @@ def basket_rules(lines: DataFrame, min_share: float = 0.0001, min_baskets: int =
     A basket is the set of SKUs of one receipt: repeated lines count once, and lines
     without a receipt or SKU are in none.  ``lift`` compares the confidence of a rule
     with the share of all baskets that hold its consequent."""
-    baskets = lines.filter("transaction_id is not null and sku_id is not null").groupBy("transaction_id").agg(F.collect_set("sku_id").alias("items"))
+    baskets = receipt_baskets(lines)
     total = baskets.count()
     needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * total), 1)
     # Half a basket less, so that rounding never asks for one more.
