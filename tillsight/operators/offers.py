@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.exprs import round_half_away_ratio, safe_div
 from tillsight.operators.customers import CUSTOMER_PROFILES_SQL, customer_features_full, ntz_literal, primary_store
 from tillsight.operators.facts import PRICED_LINES_SQL, PURCHASE_HISTORY_SQL, card_receipts, purchase_history
-from tillsight.operators.groups import GROUP_PROFILES_SQL, group_profiles_full, last_receipts, pair_history_totals
+from tillsight.operators.groups import GROUP_PROFILES_SQL, group_profiles_full, last_receipts, pair_measures
 from tillsight.sources.tables import SUM_MONEY, Model
 
 PAIR = ["customer_id", "group_id"]
@@ -133,7 +133,7 @@ def group_reward_budget_spend(m: Model, campaigns=tuple(CAMPAIGNS)) -> DataFrame
     offered = group_profiles_full(m).withColumn("c", F.explode(terms)).filter(fits)
     order = F.struct(F.col("group_affinity_index").isNull().alias("a_null"), (-F.col("group_affinity_index")).alias("neg_a"), "group_id", _legacy_budget(F.col("c.margin")).alias("budget"))
     granted = offered.groupBy("c.campaign", "customer_id").agg(F.min(order).alias("best")).select("campaign", "customer_id", "best.group_id", "best.budget")
-    earned = pair_history_totals(m).select(*PAIR, "_sum_margin")
+    earned = pair_measures(m).select(*PAIR, "_sum_margin")
     spent = granted.join(earned, PAIR, "left").groupBy("campaign", "group_id").agg(
         F.count(F.lit(1)).alias("customer_count"), F.sum("budget").alias("budget_granted"), F.sum("_sum_margin").cast(SUM_MONEY).alias("margin_earned")
     )
@@ -441,6 +441,7 @@ def cross_sell_offers(m: Model, n_groups=3, max_churn=1500, max_stability=1, max
     """Cross-sell offers: the chosen SKU when margin_share x its price margin
     rate at the primary store covers the group's discount depth (a fraction
     rounded up to 0.05), as the legacy rules compute it."""
+    m.keep(group_profiles_full)
     rows = sku_share_filter(m, n_groups, max_churn, max_stability, max_sku_share)
     steps = group_profiles_full(m).select(*PAIR, "discount_step").filter(F.col("discount_step").isNotNull())
     prices = m.store_prices.select(F.col("transaction_store_id").alias("store"), "sku_id",
@@ -460,6 +461,7 @@ def cross_sell_offers_intent(m: Model, n_groups=3, max_churn=1500, max_stability
     """Cross-sell offers as evidently intended: each customer's own groups,
     the best SKU within the primary store, the exact SKU share and the depth
     in percent against margin_share percent of the margin rate."""
+    m.keep(group_profiles_full)
     bm = best_margin_sku_same_store(m, n_groups, max_churn, max_stability)
     counts = _sku_line_counts(m, bm)
     shared = counts.filter(
@@ -718,6 +720,7 @@ def offer_overlap(m: Model, check_limits=(4, 61, 25), visit_limits=(1500, 99, 15
     the example period) and of the visit offer, the number of cross-sell
     SKUs offered, and how many of the three kinds carry a discount, so a
     campaign can avoid stacking discounts on one customer."""
+    m.keep(group_profiles_full)
     check = average_check_offers(m, 1, "2021-02-05", "2022-04-21", 100, 1.5, *check_limits).select(
         "customer_id", F.col("group_name").alias("average_check_group")
     )
