@@ -34,32 +34,32 @@ def merged_people(m: Model, feed_lines: DataFrame) -> tuple[DataFrame, DataFrame
 # ------------------------------------------------------------ derived tables
 
 DERIVED_ORDER = ["purchase_history", "purchase_periods", "customer_profiles", "group_profiles"]
-PAIR = ["customer_id", "group_id"]
-# What offers need beside the derived tables: exact terms of visit intervals, discount steps and budgets.
+# What offers need beside the customer table: exact terms of visit intervals.
 _CUSTOMER_TERMS = ["customer_id", "_distinct_times", "_span_micros"]
-_GROUP_TERMS = [*PAIR, "discount_step", "history_rows", "paid_total"]
 
 
 def derived_makers(m: Model, tables: TableSet) -> dict[str, Callable[[], DataFrame]]:
-    """How to make each derived table and two tables of terms for offers, in an
-    order in which later ones read earlier ones as stored."""
+    """How to make each derived table and the wider tables that they and the offers
+    read, in an order in which later ones read earlier ones as stored."""
     s = m.with_tables()
 
     def with_history() -> Model:
-        s._cache.setdefault("purchase_history", tables.read("purchase_history"))
+        s._cache.setdefault("receipt_groups", tables.read("receipt_groups"))
         return s
 
-    def with_groups() -> Model:
-        s.keep(groups.group_profiles_full)
+    def with_measures() -> Model:
+        measures = tables.read("group_measures")
+        s._cache.update(group_profiles_full=measures, purchase_periods=measures.select(facts.PERIOD_COLUMNS))
         return s
 
     return {
-        "purchase_history": lambda: facts.purchase_history(m),
-        "purchase_periods": lambda: facts.purchase_periods(s),
+        "receipt_groups": lambda: facts.receipt_groups(m),
+        "purchase_history": lambda: facts.purchase_history(with_history()),
         "customer_profiles": lambda: customers.customer_profiles(s),
         "customer_terms": lambda: customers.customer_features_full(s).select(_CUSTOMER_TERMS),
-        "group_profiles": lambda: (with_history(), groups.group_profiles(with_groups()))[1],
-        "group_terms": lambda: (with_history(), groups.group_profiles_full(s))[1].select(_GROUP_TERMS),
+        "group_measures": lambda: groups.group_profiles_full(with_history()),
+        "purchase_periods": lambda: facts.purchase_periods(with_measures()),
+        "group_profiles": lambda: groups.group_profiles(with_measures()),
     }
 
 
@@ -77,10 +77,10 @@ def with_stored_derived(m: Model, tables: TableSet) -> Model:
     s = m.with_tables()
     s._cache.update(
         {
-            "purchase_history": tables.read("purchase_history"),
+            "receipt_groups": tables.read("receipt_groups"),
             "customer_profiles": profiles,
             "customer_features_full": features.join(tables.read("customer_terms"), "customer_id"),
-            "group_profiles_full": tables.read("group_profiles").join(tables.read("group_terms"), PAIR),
+            "group_profiles_full": tables.read("group_measures"),
         }
     )
     return s
