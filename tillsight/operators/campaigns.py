@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import offers
 from tillsight.operators.customers import PRIMARY_STORE_SQL, customer_profiles, primary_store
 from tillsight.operators.facts import PURCHASE_PERIODS_SQL, purchase_periods
+from tillsight.operators.groups import group_profiles_full
 from tillsight.session import stored
 from tillsight.sources.tables import Model
 
@@ -117,6 +118,7 @@ def campaign_list(m: Model, order=("cross_sell", "average_check", "visits"), con
     Offers without a depth and visit offers without a target don't count.  Of several
     cross-sell offers the smallest SKU is taken.  The control group holds the same
     share of every customer segment; another seed draws another one."""
+    m.keep(group_profiles_full)
     kinds = {
         "average_check": lambda: offers.average_check_offers(m, 1, "2021-02-05", "2022-04-21", 100, 1.5, 4, 61, 25),
         "visits": lambda: offers.visit_offers(m).filter("required_transactions_count is not null"),
