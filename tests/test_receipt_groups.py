@@ -62,7 +62,7 @@ def dealt_by(df, *keys):
     return set(map(int, re.findall(rf"hashpartitioning\({', '.join(key + '#[0-9]+L' for key in keys)}, (\d+)\)", plan(df))))
 
 
-@pytest.mark.parametrize("measure", [facts.receipt_groups, groups.group_margin, groups.margin_by_period])
+@pytest.mark.parametrize("measure", [facts.receipt_groups, groups.group_margin, groups.margin_by_period, groups.group_discount_share])
 def test_a_large_catalog_is_joined_in_bounded_tasks_and_gives_the_same_rows(spark, monkeypatch, measure):
     m = shop(spark)
     small = rows(measure(m))
