@@ -6,7 +6,7 @@ import re
 import pytest
 from builders import D, T, model
 from row_helpers import sf_dir
-from tillsight.operators import facts, groups, offers
+from tillsight.operators import facts, groups, offers, reports
 from tillsight.sources.tables import load_model
 
 
@@ -72,3 +72,20 @@ def test_a_large_catalog_is_joined_in_bounded_tasks_and_gives_the_same_rows(spar
     large = measure(m.with_tables())
     assert rows(large) == small
     assert dealt_by(large, "transaction_store_id", "sku_id") == {24}
+
+
+def test_group_pairs_are_counted_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(facts, "TASK_LINES", 5)
+    m = shop(spark)
+    made = reports.basket_group_pairs(m)
+    assert dealt_by(made, "group_a", "group_b", "customer_id") == {24}
+    groups_of, buyer = {}, {}
+    for row in facts.purchase_history(m).collect():
+        groups_of.setdefault(row.transaction_id, set()).add(row.group_id)
+        buyer[row.transaction_id] = row.customer_id
+    expected = set()
+    for a, b in ((1, 2), (1, 3), (2, 3)):
+        both = [t for t, found in groups_of.items() if {a, b} <= found]
+        if both:
+            expected.add((a, b, len(both), len({buyer[t] for t in both})))
+    assert {tuple(row) for row in made.collect()} == expected

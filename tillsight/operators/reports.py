@@ -7,7 +7,7 @@ final shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exprs import ceil_ratio_steps, month_start
@@ -16,6 +16,7 @@ from tillsight.operators.facts import (
     PRICED_LINES_SQL,
     PURCHASE_HISTORY_SQL,
     card_receipts,
+    line_tasks,
     priced_lines,
     purchase_history,
 )
@@ -81,17 +82,28 @@ def _known_group_history(m: Model) -> DataFrame:
     return purchase_history(m).join(groups, "group_id", "left_semi")
 
 
+def _once_per_receipt() -> Column:
+    """1 in one of the history rows that a receipt has of a group, else 0."""
+    row = F.row_number().over(Window.partitionBy("transaction_id", "group_id").orderBy("customer_id"))
+    return (row == 1).cast("long")
+
+
 def basket_group_pairs(m: Model) -> DataFrame:
     """Pairs of distinct known groups bought in one receipt: receipts and
     customers.  A receipt yields one row per pair of its groups, so the work
     per receipt is bounded by the catalog's group count."""
-    h = _known_group_history(m).select("transaction_id", "customer_id", "group_id")
-    a = h.select("transaction_id", "customer_id", F.col("group_id").alias("group_a"))
-    b = h.select("transaction_id", F.col("group_id").alias("group_b"))
-    pairs = a.join(b, "transaction_id").filter(F.col("group_a") < F.col("group_b"))
-    return pairs.groupBy("group_a", "group_b").agg(
-        F.count_distinct("transaction_id").alias("receipt_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+    h = _known_group_history(m).select("transaction_id", "customer_id", "group_id", _once_per_receipt().alias("_receipts"))
+    in_receipt = F.collect_set("group_id").over(Window.partitionBy("transaction_id"))
+    pairs = h.withColumn("_groups", in_receipt).select(
+        F.col("group_id").alias("group_a"),
+        F.explode(F.filter("_groups", lambda other: other > F.col("group_id"))).alias("group_b"),
+        "customer_id",
+        "_receipts",
+    )
+    keys = ["group_a", "group_b", "customer_id"]
+    by_customer = pairs.repartition(line_tasks(m), *keys).groupBy(*keys).agg(F.sum("_receipts").alias("_receipts"))
+    return by_customer.groupBy("group_a", "group_b").agg(
+        F.sum("_receipts").alias("receipt_count"), F.count("customer_id").alias("customer_count")
     )
 
 
