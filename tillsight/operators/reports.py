@@ -7,7 +7,7 @@ final shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exprs import ceil_ratio_steps, month_start
@@ -82,6 +82,11 @@ def _known_group_history(m: Model) -> DataFrame:
     return purchase_history(m).join(groups, "group_id", "left_semi")
 
 
+def _by_pair(m: Model, rows: DataFrame) -> GroupedData:
+    """History rows grouped by customer and group, a bounded number to a task."""
+    return rows.repartition(line_tasks(m), "customer_id", "group_id").groupBy("customer_id", "group_id")
+
+
 def _once_per_receipt() -> Column:
     """1 in one of the history rows that a receipt has of a group, else 0."""
     row = F.row_number().over(Window.partitionBy("transaction_id", "group_id").orderBy("customer_id"))
@@ -163,11 +168,11 @@ def card_usage(m: Model) -> DataFrame:
 
 def group_buyers(m: Model) -> DataFrame:
     """Per known group: distinct buyers and receipts, and amount paid."""
-    h = _known_group_history(m)
-    agg = h.groupBy("group_id").agg(
-        F.count_distinct("customer_id").alias("buyer_count"),
-        F.count_distinct("transaction_id").alias("receipt_count"),
-        F.sum("group_summ_paid").cast(SUM_MONEY).alias("paid_amount"),
+    h = _known_group_history(m).select("customer_id", "group_id", "group_summ_paid", _once_per_receipt().alias("_receipts"))
+    agg = _by_pair(m, h).agg(F.sum("_receipts").alias("_receipts"), F.sum("group_summ_paid").alias("_paid")).groupBy("group_id").agg(
+        F.count("customer_id").alias("buyer_count"),
+        F.sum("_receipts").alias("receipt_count"),
+        F.sum("_paid").cast(SUM_MONEY).alias("paid_amount"),
     )
     names = m.product_groups.select("group_id", "group_name")
     return agg.join(names, "group_id").select("group_id", "group_name", "buyer_count", "receipt_count", "paid_amount")
