@@ -91,7 +91,7 @@ def test_group_pairs_are_counted_in_bounded_tasks(spark, monkeypatch):
     assert {tuple(row) for row in made.collect()} == expected
 
 
-@pytest.mark.parametrize("report", [reports.group_buyers])
+@pytest.mark.parametrize("report", [reports.group_buyers, reports.segment_group_penetration])
 def test_buyers_are_counted_in_bounded_tasks(spark, monkeypatch, report):
     monkeypatch.setattr(facts, "TASK_LINES", 5)
     assert 24 in dealt_by(report(shop(spark)), "customer_id", "group_id")

@@ -410,9 +410,7 @@ def segment_group_penetration(m: Model) -> DataFrame:
     customers bought the group, their share of the segment and what they paid
     for it, to pick the groups a segment campaign should feature."""
     profiles = customer_profiles(m).select("customer_id", "customer_segment")
-    pairs = _known_group_history(m).groupBy("customer_id", "group_id").agg(
-        F.sum("group_summ_paid").alias("_paid")
-    )
+    pairs = _by_pair(m, _known_group_history(m)).agg(F.sum("group_summ_paid").alias("_paid"))
     sizes = profiles.groupBy("customer_segment").agg(F.count(F.lit(1)).alias("segment_size"))
     per = pairs.join(profiles, "customer_id").groupBy("customer_segment", "group_id").agg(
         F.count(F.lit(1)).alias("buyer_count"), F.sum("_paid").cast(SUM_MONEY).alias("paid_amount")
