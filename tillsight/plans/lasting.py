@@ -43,7 +43,7 @@ class TableSet:
     def write(self, table: str, rows: DataFrame) -> str:
         """Write ``rows`` as a new folder, which is in no state yet."""
         name = f"{table}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{name}")
+        rows.write.parquet(f"{self.folder}/{name}", compression="zstd")
         return name
 
     def read(self, table: str, schema=None) -> DataFrame:
