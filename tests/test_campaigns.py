@@ -53,6 +53,16 @@ def test_rules_of_any_size_match_brute_force(spark):
     assert baskets.basket_rules(lines.limit(0)).collect() == []
 
 
+def test_baskets_that_hold_the_same_frequent_skus_are_followed_as_one_row(spark, monkeypatch):
+    followed, extend = [], baskets._one_item_more
+    monkeypatch.setattr(baskets, "_one_item_more", lambda rows: followed.append(extend(rows).count()) or extend(rows))
+    held = [(n, [1, 2, 3, 100 + n]) for n in range(200)] + [(n, [1]) for n in range(200, 300)]
+    found = baskets.frequent_sets(spark.createDataFrame(held, "transaction_id bigint, items array<bigint>"), 5)
+    sets = {tuple(items): count for items, count in found.collect()}
+    assert sets == {s: 300 if s == (1,) else 200 for k in (1, 2, 3) for s in combinations((1, 2, 3), k)}
+    assert followed == [2, 1, 0]
+
+
 def test_a_task_makes_baskets_of_a_bounded_number_of_lines(spark, monkeypatch):
     monkeypatch.setattr(baskets, "TASK_LINES", 100)
     rows = [(n // 3, n % 7, None, None, None, None) for n in range(3000)]
