@@ -53,6 +53,14 @@ def shop(spark):
     )
 
 
+def test_cross_sell_shuffles_only_prices_and_lines_of_its_groups(spark):
+    m = shop(spark)
+    made = offers.cross_sell_offers(m, n_groups=1, max_stability=100)
+    assert made.count() > 0
+    optimized = made._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Join LeftSemi") >= 2
+
+
 def rows(df):
     return sorted(map(str, df.collect()))
 

@@ -316,6 +316,23 @@ def _eligible_groups(m: Model, max_churn: float, max_stability: float) -> DataFr
     )
 
 
+def _top_groups(m: Model, n_groups: int, max_churn: float, max_stability: float) -> list[int]:
+    """The ids of the groups that cross-sell offers are made from, ``n_groups`` at most."""
+
+    def build():
+        best = _eligible_groups(m, max_churn, max_stability).orderBy(
+            F.col("group_affinity_index").desc_nulls_last(), "customer_id", "group_id"
+        )
+        return sorted({r["group_id"] for r in best.limit(n_groups).select("group_id").collect()})
+
+    return m.memo(("top_groups", n_groups, max_churn, max_stability), build)
+
+
+def _of_groups(m: Model, rows: DataFrame, ids: list[int]) -> DataFrame:
+    """Those of ``rows`` whose SKU is in one of a few groups, picked before anything is shuffled."""
+    return rows.join(F.broadcast(m.products.filter(F.col("group_id").isin(ids)).select("sku_id")), "sku_id", "left_semi")
+
+
 def cross_sell_groups(m: Model, n_groups: int = 3, max_churn: float = 1500, max_stability: float = 1) -> DataFrame:
     """The groups of the n best stable, not-churned customer-group rows by
     affinity, one list offered to every customer, as the legacy rules do.
@@ -323,14 +340,7 @@ def cross_sell_groups(m: Model, n_groups: int = 3, max_churn: float = 1500, max_
     The list holds at most ``n_groups`` ids (a top-k), so it is collected and
     attached to each customer as a literal array: no cross join.
     """
-    top = (
-        _eligible_groups(m, max_churn, max_stability)
-        .orderBy(F.col("group_affinity_index").desc_nulls_last(), "customer_id", "group_id")
-        .limit(n_groups)
-        .select("group_id")
-        .collect()
-    )
-    ids = sorted({r["group_id"] for r in top})
+    ids = _top_groups(m, n_groups, max_churn, max_stability)
     customers = _customers(m)
     if not ids:
         return customers.select("customer_id", F.lit(None).cast("long").alias("group_id")).limit(0)
@@ -375,7 +385,7 @@ def best_margin_sku(m: Model, n_groups=3, max_churn=1500, max_stability=1) -> Da
     """Per cross-sell pair: the top price margin of the group at the primary
     store, then (as the legacy rules do) the largest SKU of the group with
     that margin at any store."""
-    cat = priced_catalog(m)
+    cat = priced_catalog(m).filter(F.col("group_id").isin(_top_groups(m, n_groups, max_churn, max_stability)))
     top = cat.groupBy(F.col("transaction_store_id").alias("store"), "group_id").agg(F.max("margin").alias("margin"))
     sku = cat.groupBy("group_id", "margin").agg(F.max("sku_id").alias("sku_id"))
     pairs = _with_primary_store(m, cross_sell_groups(m, n_groups, max_churn, max_stability))
@@ -395,12 +405,15 @@ def best_margin_sku_same_store(m: Model, n_groups=3, max_churn=1500, max_stabili
     )
 
 
-def _sku_line_counts(m: Model, rows: DataFrame) -> DataFrame:
+def _sku_line_counts(m: Model, rows: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """For (customer, group, sku) rows: over the receipts where the customer
-    bought the group, all lines (any SKU, priced or not) and lines of the SKU."""
+    bought the group, all lines (any SKU, priced or not) and lines of the SKU.
+    With ``ids``, all rows are of these groups."""
     per_receipt = m.receipt_lines.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_all"))
-    per_sku = m.receipt_lines.groupBy("transaction_id", "sku_id").agg(F.count(F.lit(1)).alias("_k"))
-    baskets = purchase_history(m).select(*PAIR, "transaction_id")
+    sku_lines, baskets = m.receipt_lines, purchase_history(m).select(*PAIR, "transaction_id")
+    if ids is not None:
+        sku_lines, baskets = _of_groups(m, sku_lines, ids), baskets.filter(F.col("group_id").isin(ids))
+    per_sku = sku_lines.groupBy("transaction_id", "sku_id").agg(F.count(F.lit(1)).alias("_k"))
     x = (
         rows.select(*PAIR, "sku_id")
         .join(baskets, PAIR)
@@ -419,7 +432,7 @@ def sku_share_filter(m: Model, n_groups=3, max_churn=1500, max_stability=1, max_
     legacy rules, the share is an integer division (0 or 100) unless
     ``exact_share=True``."""
     bm = best_margin_sku(m, n_groups, max_churn, max_stability)
-    counts = _sku_line_counts(m, bm)
+    counts = _sku_line_counts(m, bm, _top_groups(m, n_groups, max_churn, max_stability))
     if exact_share:
         share_ok = F.col("sku_lines") * 100 < _dec(max_sku_share) * F.col("all_lines")
     else:
@@ -444,8 +457,9 @@ def cross_sell_offers(m: Model, n_groups=3, max_churn=1500, max_stability=1, max
     m.keep(group_profiles_full)
     rows = sku_share_filter(m, n_groups, max_churn, max_stability, max_sku_share)
     steps = group_profiles_full(m).select(*PAIR, "discount_step").filter(F.col("discount_step").isNotNull())
-    prices = m.store_prices.select(F.col("transaction_store_id").alias("store"), "sku_id",
-                                   "sku_purchase_price", "sku_retail_price")
+    prices = _of_groups(m, m.store_prices, _top_groups(m, n_groups, max_churn, max_stability)).select(
+        F.col("transaction_store_id").alias("store"), "sku_id", "sku_purchase_price", "sku_retail_price"
+    )
     x = _with_primary_store(m, rows.join(steps, PAIR)).join(prices, ["store", "sku_id"])
     held = x.filter(_margin_allows(F.col("discount_step"), margin_share))
     offers = held.groupBy("customer_id", "sku_id").agg(
